@@ -166,14 +166,26 @@ def api_track_to_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.api_track_to_genre(read_table(spark, data_dir, "track_catalog"), _fmt(spark, data_dir))
 
 
+def _bridge_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The inner join with the chart rows keeps only charted tracks, so the
+    # bridge needs no semi-join against a second scan of the chart rows.
+    return cat.api_track_to_artist(read_table(spark, data_dir, "track_catalog"), None)
+
+
+def _bridge_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.api_track_to_genre(read_table(spark, data_dir, "track_catalog"), None)
+
+
 def _charts_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    fmt = _fmt(spark, data_dir)
-    return cat.charts_artists(fmt, cat.api_track_to_artist(read_table(spark, data_dir, "track_catalog"), fmt))
+    return cat.charts_artists(_fmt(spark, data_dir), _bridge_artists(spark, data_dir))
 
 
 def _charts_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    fmt = _fmt(spark, data_dir)
-    return cat.charts_genres(fmt, cat.api_track_to_genre(read_table(spark, data_dir, "track_catalog"), fmt))
+    return cat.charts_genres(_fmt(spark, data_dir), _bridge_genres(spark, data_dir))
+
+
+def _genre_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.daily_genre_totals(_fmt(spark, data_dir), cat.genre_weights(_bridge_genres(spark, data_dir)))
 
 
 def charts_artists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,13 +200,13 @@ def charts_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charts_daily_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams per region and day in twenty genre columns."""
-    return cat.charts_daily_genres(_charts_genres(spark, data_dir))
+    cols = [config.genre_column(g) for g in config.GENRES]
+    return _genre_totals(spark, data_dir).where("has_genre").select("region", "date", *cols)
 
 
 def charts_genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's share of the region's daily streams."""
-    return cat.charts_genre_popularity(cat.charts_daily_genres(_charts_genres(spark, data_dir)),
-                                       _daily(spark, data_dir))
+    return cat.shares_of_totals(_genre_totals(spark, data_dir))
 
 
 def track_artist_ids(spark: SparkSession, data_dir: str) -> DataFrame:

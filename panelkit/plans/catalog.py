@@ -66,6 +66,42 @@ def charts_daily_genres(chart_genres: DataFrame, genres: Sequence[str] = config.
     return pivot_sum(chart_genres, ["region", "date"], "genre", genre_mapping(genres), "streams")
 
 
+def genre_weights(track_genre: DataFrame, genres: Sequence[str] = config.GENRES) -> DataFrame:
+    """Per track, how many times each listed genre appears in its genre list.
+
+    One row per track with at least one listed genre, so joining it to chart
+    rows never multiplies them; a genre listed twice weighs 2, as the fan-out
+    would count it twice.
+    """
+    ones = track_genre.withColumn("__one", F.lit(1).cast("bigint"))
+    return pivot_sum(ones, ["track_id"], "genre", genre_mapping(genres), "__one").withColumn(
+        "__listed", F.lit(True)
+    )
+
+
+def daily_genre_totals(fmt: DataFrame, weights: DataFrame, genres: Sequence[str] = config.GENRES) -> DataFrame:
+    """Daily totals and per-genre streams of each region and day in one pass over the chart rows.
+
+    Each chart row joins at most one weights row, and each genre column sums
+    ``streams * weight``: the same totals as fanning rows out to genres and
+    pivoting, without materialising the fan-out. ``streams`` is the day's total
+    over all chart rows; ``has_genre`` tells whether any row had a listed genre.
+    """
+    cols = list(genre_mapping(genres).values())
+    joined = fmt.join(weights, "track_id", "left")
+    return joined.groupBy("region", "date").agg(
+        F.sum("streams").cast("bigint").alias("streams"),
+        F.coalesce(F.max("__listed"), F.lit(False)).alias("has_genre"),
+        *[F.coalesce(F.sum(F.col("streams") * F.col(c)), F.lit(0)).cast("bigint").alias(c) for c in cols],
+    )
+
+
+def shares_of_totals(totals: DataFrame, genres: Sequence[str] = config.GENRES) -> DataFrame:
+    """Genre shares of the days that have a listed genre, from ``daily_genre_totals``."""
+    cols = list(genre_mapping(genres).values())
+    return totals.where("has_genre").select("region", "date", *[scaled_ratio(c, "streams").alias(c) for c in cols])
+
+
 def charts_genre_popularity(daily_genres: DataFrame, daily: DataFrame,
                             genres: Sequence[str] = config.GENRES) -> DataFrame:
     """Each genre total divided by all streams of that region and day.

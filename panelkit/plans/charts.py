@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit import config
 from panelkit.functions.columns import band_labels, url_strip_prefix
-from panelkit.operators.aggregates import group_stats
+from panelkit.operators.aggregates import group_stats, zscore
 
 
 def charts_fmt(charts: DataFrame, chart: str = config.DEFAULT_CHART,
@@ -47,23 +47,22 @@ def charts_yearly_stats(daily: DataFrame, ddof: int = 1) -> DataFrame:
 
 
 def daily_with_popularity(daily: DataFrame, ddof: int = 1) -> DataFrame:
-    """Daily totals with the band of their z-score within the region's calendar year.
+    """Daily rows with the band of their total's z-score within the region's calendar year.
 
-    The yearly statistics are joined back on (region, year); there are only a
-    few rows per region and year, so adaptive execution broadcasts them.
+    The yearly mean and deviation are window aggregates over (region, year),
+    so the daily rows are read once and not joined back to their own
+    statistics; a window partition never holds more than 366 rows. Every
+    other column of ``daily`` is kept.
     """
-    stats = charts_yearly_stats(daily, ddof)
-    z = F.try_divide(F.col("streams").cast("double") - F.col("stream_avg"), F.col("stream_dev"))
-    return (
-        daily.withColumn("year", F.year("date"))
-        .join(stats, ["region", "year"], "left")
-        .select("region", "date", "streams", band_labels(z).alias("popularity"))
-    )
+    year = F.year("date")
+    z = zscore("streams", ["region", year], ddof)
+    return daily.withColumn("popularity", band_labels(z))
 
 
 def charts_daily_popularity(daily: DataFrame, ddof: int = 1) -> DataFrame:
     """Band of each region's daily total: VERY LOW, LOW, AVERAGE, HIGH or VERY HIGH."""
-    return daily_with_popularity(daily, ddof).select("region", "date", "popularity")
+    return daily_with_popularity(daily.select("region", "date", "streams"), ddof).select(
+        "region", "date", "popularity")
 
 
 def track_region_summary(fmt_with_rank: DataFrame) -> DataFrame:

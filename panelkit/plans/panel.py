@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit import config
+from panelkit.functions.columns import scaled_ratio
 from panelkit.plans import catalog, charts, indicators, weather
 
 PANEL_COLUMNS = (
@@ -25,31 +26,32 @@ PUBLISHED_COLUMNS = (
 )
 
 
-def country_daily_panel(shares: DataFrame, daily_popularity: DataFrame, weather_daily: DataFrame,
-                        wdi_daily: DataFrame, sort: bool = True) -> DataFrame:
-    """Inner join of genre shares, daily totals with bands, weather and daily indicators.
+def country_daily_panel(chart_days: DataFrame, weather_daily: DataFrame, wdi_daily: DataFrame,
+                        sort: bool = True) -> DataFrame:
+    """Inner join of the chart day features, weather and daily indicators on (country, date).
 
-    ``daily_popularity`` carries region, date, streams and popularity. Names
-    must match exactly: chart regions, station countries and indicator country
-    names that are spelled differently (and ``Global`` or group rows) drop
-    silently. All four inputs are keyed on (country, date); the three grouped
-    ones are already hash-partitioned on it, so the joins add few shuffles.
+    ``chart_days`` carries region, date, streams, popularity and the twenty
+    genre shares. Names must match exactly: chart regions, station countries
+    and indicator country names that are spelled differently (and ``Global``
+    or group rows) drop silently. The grouped inputs are already
+    hash-partitioned on their keys, so the joins add few shuffles.
     """
-    s = shares.select(
-        F.col("region").alias("country"), "date",
-        *[F.col(g).alias(f"genre_{g}") for g in config.GENRE_COLUMNS],
-    )
-    p = daily_popularity.select(
+    c = chart_days.select(
         F.col("region").alias("country"), "date",
         F.col("streams").alias("daily_streams"), F.col("popularity").alias("daily_popularity"),
+        *[F.col(g).alias(f"genre_{g}") for g in config.GENRE_COLUMNS],
     )
     w = weather_daily.select("country", "date", "temperature_c", "precipitation_mm")
     i = wdi_daily.select("country", "date", *[F.col(m).alias(f"wdi_{m}") for m in config.INDICATOR_MEASURES])
-    out = s.join(p, ["country", "date"]).join(w, ["country", "date"]).join(i, ["country", "date"])
-    out = out.select(*PANEL_COLUMNS)
+    out = c.join(w, ["country", "date"]).join(i, ["country", "date"]).select(*PANEL_COLUMNS)
     return out.orderBy("country", "date") if sort else out
 
 
+def join_chart_days(shares: DataFrame, daily_popularity: DataFrame) -> DataFrame:
+    """Chart day features from separately computed shares and banded daily totals."""
+    return shares.join(daily_popularity.select("region", "date", "streams", "popularity"), ["region", "date"])
+
+
 @dataclass(frozen=True)
 class PanelSources:
     """The five raw inputs of the panel."""
@@ -65,15 +67,18 @@ def build_panel(src: PanelSources, chart: str = config.DEFAULT_CHART, start=conf
                 end=config.PANEL_END, sort: bool = True) -> DataFrame:
     """Compose every stage from the raw inputs into the panel, as one lazy plan.
 
-    The daily totals feed the bands, the shares and the panel itself; within
-    one plan Spark reuses their shuffle instead of recomputing it.
+    The chart rows are read once: each joins the per-track genre weights and
+    one grouped aggregate yields the daily total and the twenty genre sums,
+    so the genre fan-out is never materialised. The bands are window
+    aggregates over those totals, before days without a listed genre drop.
     """
     fmt = charts.charts_fmt(src.charts, chart)
-    daily = charts.charts_daily_sum(fmt)
-    popularity = charts.daily_with_popularity(daily)
-    track_genre = catalog.api_track_to_genre(src.catalog, fmt)
-    daily_genres = catalog.charts_daily_genres(catalog.charts_genres(fmt, track_genre))
-    shares = catalog.charts_genre_popularity(daily_genres, daily)
+    weights = catalog.genre_weights(catalog.api_track_to_genre(src.catalog, None))
+    totals = charts.daily_with_popularity(catalog.daily_genre_totals(fmt, weights))
+    chart_days = totals.where("has_genre").select(
+        "region", "date", "streams", "popularity",
+        *[scaled_ratio(g, "streams").alias(g) for g in config.GENRE_COLUMNS],
+    )
     weather_daily = weather.daily_country_weather(src.readings, src.stations, start, end)
     wdi_daily = indicators.wdi_interpolated(indicators.wdi_normalized(src.indicators), start, end)
-    return country_daily_panel(shares, popularity, weather_daily, wdi_daily, sort=sort)
+    return country_daily_panel(chart_days, weather_daily, wdi_daily, sort=sort)
