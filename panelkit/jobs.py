@@ -7,17 +7,25 @@ collect, count or write the result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import config
-from panelkit.functions.columns import url_strip_prefix
+from panelkit.functions.columns import format_fixed, url_strip_prefix
 from panelkit.operators.reshape import date_spine as _date_spine
+from panelkit.plans import analytics as an
 from panelkit.plans import catalog as cat
+from panelkit.plans import components as co
+from panelkit.plans import ingest as ig
+from panelkit.plans import lookups as lk
+from panelkit.plans import quality as qu
 from panelkit.plans import charts as ch
 from panelkit.plans import indicators as ind
 from panelkit.plans import panel as pn
 from panelkit.plans import weather as we
+from panelkit.session import new_work_dir
 from panelkit.sources.tables import read_table
 
 
@@ -240,3 +248,152 @@ def artist_genre_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per country and day joining shares, volume and band, weather and indicators."""
     return pn.build_panel(panel_sources(spark, data_dir))
+
+
+# Reports.
+
+def top_tracks_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-streamed tracks of each region and year."""
+    return an.top_tracks_by_region_year(_fmt(spark, data_dir))
+
+
+def top_artists_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most-streamed artists of each region and year."""
+    return an.top_artists_by_region_year(_charts_artists(spark, data_dir))
+
+
+def genre_yearly_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed genre's share of the region's yearly streams."""
+    return an.genre_yearly_shares(_genre_totals(spark, data_dir))
+
+
+def popularity_weather_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel days per country by stream band and temperature band."""
+    panel = pn.build_panel(panel_sources(spark, data_dir), sort=False)
+    return an.popularity_weather_crosstab(panel, we.weather_temperature_bands(_weather_daily(spark, data_dir)))
+
+
+def genre_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of daily temperature with each genre share, per country."""
+    return an.genre_weather_correlation(pn.build_panel(panel_sources(spark, data_dir), sort=False))
+
+
+def panel_country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources carry each country name."""
+    return an.panel_country_coverage(
+        _daily(spark, data_dir).select("region").distinct(),
+        _weather_daily(spark, data_dir).select("country").distinct(),
+        _normalized(spark, data_dir).select("country").distinct(),
+    )
+
+
+def artist_daily_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams credited to each artist per region and day."""
+    return an.artist_daily_streams(_charts_artists(spark, data_dir))
+
+
+def approx_distinct_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct charted tracks per region and month."""
+    return an.approx_distinct_tracks(_fmt(spark, data_dir))
+
+
+def approx_stream_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily totals per region and year."""
+    return an.approx_stream_quantiles(_daily(spark, data_dir))
+
+
+def weather_export_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily country weather with both measures as two-decimal text."""
+    daily = _weather_daily(spark, data_dir)
+    return daily.select("country", "date", format_fixed("temperature_c").alias("temperature_c"),
+                        format_fixed("precipitation_mm").alias("precipitation_mm"))
+
+
+# Data quality.
+
+def charts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw chart rows."""
+    return qu.charts_dedup(read_table(spark, data_dir, "chart_entries"))
+
+
+def chart_url_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart URLs whose fixed-offset and last-segment ids differ."""
+    return qu.chart_url_mismatch(read_table(spark, data_dir, "chart_entries"))
+
+
+def charts_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows failing a check, with the reason; clean and quarantined rows are stored."""
+    work = new_work_dir(spark, "charts-validation")
+    checked = qu.charts_validation(read_table(spark, data_dir, "chart_entries"))
+    qu.split_checked(checked, os.path.join(work, "clean"), os.path.join(work, "quarantine"))
+    return spark.read.parquet(os.path.join(work, "quarantine"))
+
+
+def weather_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings failing a check, with the reason; clean and quarantined readings are stored."""
+    work = new_work_dir(spark, "weather-validation")
+    checked = qu.weather_validation(read_table(spark, data_dir, "weather_readings"),
+                                    read_table(spark, data_dir, "weather_stations"))
+    qu.split_checked(checked, os.path.join(work, "clean"), os.path.join(work, "quarantine"))
+    out = spark.read.parquet(os.path.join(work, "quarantine"))
+    return out.select("station_id", F.col("date").cast("timestamp").alias("date"), "reason")
+
+
+def artist_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collaboration clusters of artist names over the whole catalog."""
+    return co.artist_collaboration_components(spark, read_table(spark, data_dir, "track_catalog"),
+                                              new_work_dir(spark, "components"))
+
+
+# Enrichment from stored service replies.
+
+def enrich_track_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist ids of charted tracks from their latest usable replies."""
+    return lk.enrich_track_artists(read_table(spark, data_dir, "chart_entries"),
+                                   read_table(spark, data_dir, "track_lookups"))
+
+
+def enrich_artist_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres of the artists of charted tracks from their latest usable replies."""
+    return lk.enrich_artist_genres(enrich_track_artists(spark, data_dir), read_table(spark, data_dir, "artist_lookups"))
+
+
+def pending_track_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charted tracks still lacking a usable artist reply, with the reason."""
+    keys = lk.charted_track_ids(read_table(spark, data_dir, "chart_entries"))
+    return lk.pending_lookups(keys, read_table(spark, data_dir, "track_lookups"), "track_id",
+                              lk.track_reply_artists)
+
+
+def pending_artist_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists of charted tracks still lacking a usable genre reply, with the reason."""
+    keys = enrich_track_artists(spark, data_dir).select("artist_id")
+    return lk.pending_lookups(keys, read_table(spark, data_dir, "artist_lookups"), "artist_id",
+                              lk.artist_reply_genres)
+
+
+def track_artist_cache_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-track artist cache after merging every stored track reply."""
+    cache = lk.merge_into_cache(spark, read_table(spark, data_dir, "track_lookups"),
+                                new_work_dir(spark, "track-cache"), "track_id")
+    return cache.select("track_id", "artist_ids", F.col("fetched_at").cast("timestamp").alias("fetched_at"))
+
+
+def artist_genre_cache_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-artist genre cache after merging every stored artist reply."""
+    cache = lk.merge_into_cache(spark, read_table(spark, data_dir, "artist_lookups"),
+                                new_work_dir(spark, "artist-cache"), "artist_id")
+    return cache.select("artist_id", "genres", F.col("fetched_at").cast("timestamp").alias("fetched_at"))
+
+
+# Landing files.
+
+def file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and SHA-256 of every landing file."""
+    return ig.file_digests(read_table(spark, data_dir, "landing_files"))
+
+
+def manifest_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest recorded digest of each file name."""
+    out = ig.manifest_latest(read_table(spark, data_dir, "load_manifest"))
+    return out.select("file_name", "digest", F.col("recorded_at").cast("timestamp").alias("recorded_at"))
