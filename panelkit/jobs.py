@@ -25,7 +25,9 @@ from panelkit.plans import charts as ch
 from panelkit.plans import indicators as ind
 from panelkit.plans import panel as pn
 from panelkit.plans import weather as we
+from panelkit.schemas import CHARTS_FMT
 from panelkit.session import new_work_dir
+from panelkit.sources import files as fl
 from panelkit.sources.tables import read_table
 
 
@@ -397,3 +399,79 @@ def manifest_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest recorded digest of each file name."""
     out = ig.manifest_latest(read_table(spark, data_dir, "load_manifest"))
     return out.select("file_name", "digest", F.col("recorded_at").cast("timestamp").alias("recorded_at"))
+
+
+# Files, tables and named stages.
+
+def charts_fmt_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed chart rows written as headerless CSV and read back by position."""
+    path = os.path.join(new_work_dir(spark, "charts-fmt-export"), "charts_fmt")
+    fl.write_csv(_fmt(spark, data_dir), path, header=False)
+    return fl.read_csv(spark, path, schema=CHARTS_FMT, header=False)
+
+
+def panel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel published as header CSV under its published names, then read back."""
+    path = os.path.join(new_work_dir(spark, "panel-export"), "country_daily_panel")
+    pn.publish_panel_csv(country_daily_panel(spark, data_dir), path)
+    return pn.read_published_panel(spark, path)
+
+
+def stage_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every stage, storing each result as a typed table that the later stages read.
+
+    Returns one row per stage with the row count of its stored table.
+    """
+    root = new_work_dir(spark, "stage-tables")
+    stored: dict[str, DataFrame] = {}
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(root, name)
+        stored[name] = fl.sql_stage(spark, name, f"SELECT * FROM `__{name}`", {f"__{name}": df}, path)
+        return stored[name]
+
+    src = panel_sources(spark, data_dir)
+    fmt = store("charts_fmt", ch.charts_fmt(src.charts))
+    daily = store("charts_daily_sum", ch.charts_daily_sum(fmt))
+    stats = store("charts_yearly_stats", ch.charts_yearly_stats(daily))
+    popularity = store("charts_daily_popularity", ch.popularity_from_stats(daily, stats))
+    t_artist = store("api_track_to_artist", cat.api_track_to_artist(src.catalog, fmt))
+    t_genre = store("api_track_to_genre", cat.api_track_to_genre(src.catalog, fmt))
+    store("charts_artists", cat.charts_artists(fmt, t_artist))
+    genres = store("charts_genres", cat.charts_genres(fmt, t_genre))
+    daily_genres = store("charts_daily_genres", cat.charts_daily_genres(genres))
+    shares = store("charts_genre_popularity", cat.charts_genre_popularity(daily_genres, daily))
+    weather_daily = store("daily_country_weather", we.daily_country_weather(src.readings, src.stations))
+    normalized = store("wdi_normalized", ind.wdi_normalized(src.indicators))
+    wdi_daily = store("wdi_interpolated", ind.wdi_interpolated(normalized))
+    chart_days = pn.join_chart_days(shares, daily.join(popularity, ["region", "date"]))
+    store("country_daily_panel", pn.country_daily_panel(chart_days, weather_daily, wdi_daily))
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+              for n, df in stored.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+# A user's question asked of the stored stages: mean weather and stream volume per country.
+STAGE_SQL_EXAMPLE = """
+SELECT w.country, count(*) AS days, avg(w.temperature_c) AS mean_temperature_c,
+       avg(d.streams) AS mean_daily_streams
+FROM daily_country_weather w JOIN charts_daily_sum d ON d.region = w.country AND d.date = w.date
+GROUP BY w.country
+"""
+
+
+def stage_sql_run(spark: SparkSession, data_dir: str, sql: str = STAGE_SQL_EXAMPLE,
+                  name: str = "country_weather_streams") -> DataFrame:
+    """Run a user's SQL over named stage tables and store the result under a new name."""
+    root = new_work_dir(spark, "stage-sql")
+    tables = {
+        "charts_daily_sum": _daily(spark, data_dir),
+        "daily_country_weather": _weather_daily(spark, data_dir),
+        "wdi_normalized": _normalized(spark, data_dir),
+        "api_track_to_genre": cat.api_track_to_genre(read_table(spark, data_dir, "track_catalog"),
+                                                     _fmt(spark, data_dir)),
+    }
+    return fl.sql_stage(spark, name, sql, tables, os.path.join(root, name))

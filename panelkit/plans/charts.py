@@ -59,6 +59,13 @@ def daily_with_popularity(daily: DataFrame, ddof: int = 1) -> DataFrame:
     return daily.withColumn("popularity", band_labels(z))
 
 
+def popularity_from_stats(daily: DataFrame, stats: DataFrame) -> DataFrame:
+    """Bands of the daily totals from stored yearly statistics, joined on (region, year)."""
+    z = F.try_divide(F.col("streams").cast("double") - F.col("stream_avg"), F.col("stream_dev"))
+    return daily.withColumn("year", F.year("date")).join(stats, ["region", "year"], "left").select(
+        "region", "date", band_labels(z).alias("popularity"))
+
+
 def charts_daily_popularity(daily: DataFrame, ddof: int = 1) -> DataFrame:
     """Band of each region's daily total: VERY LOW, LOW, AVERAGE, HIGH or VERY HIGH."""
     return daily_with_popularity(daily.select("region", "date", "streams"), ddof).select(

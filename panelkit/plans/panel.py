@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit import config
 from panelkit.functions.columns import scaled_ratio
@@ -82,3 +83,26 @@ def build_panel(src: PanelSources, chart: str = config.DEFAULT_CHART, start=conf
     weather_daily = weather.daily_country_weather(src.readings, src.stations, start, end)
     wdi_daily = indicators.wdi_interpolated(indicators.wdi_normalized(src.indicators), start, end)
     return country_daily_panel(chart_days, weather_daily, wdi_daily, sort=sort)
+
+
+def panel_schema() -> T.StructType:
+    """Declared types of the panel's 31 columns."""
+    fields = [
+        T.StructField("country", T.StringType()), T.StructField("date", T.DateType()),
+        T.StructField("daily_streams", T.LongType()), T.StructField("daily_popularity", T.StringType()),
+    ] + [T.StructField(c, T.DoubleType()) for c in PANEL_COLUMNS[4:]]
+    return T.StructType(fields)
+
+
+def publish_panel_csv(panel: DataFrame, path: str) -> None:
+    """Write the panel as one header CSV folder under its published column names, replacing an earlier export."""
+    from panelkit.sources.files import write_csv
+
+    write_csv(panel.toDF(*PUBLISHED_COLUMNS), path, header=True)
+
+
+def read_published_panel(spark, path: str) -> DataFrame:
+    """Read a published panel back by its declared schema; ``:`` in names becomes ``_``."""
+    from panelkit.sources.files import read_csv
+
+    return read_csv(spark, path, schema=panel_schema(), header=True)
