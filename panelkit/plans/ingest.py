@@ -114,14 +114,16 @@ def ingest_changed(spark: SparkSession, landing: DataFrame, store: str, schema:
     """
     run_id = run_id or uuid.uuid4().hex
     manifest_path = os.path.join(store, "manifest")
-    digests = file_digests(landing).cache()
+    digests = file_digests(landing)
     latest = manifest_latest(read_or_empty(spark, manifest_path, LOAD_MANIFEST))
     recorded = [r.file_name for r in latest.select("file_name").collect()]
     present = spark.createDataFrame(
         [(n,) for n in recorded if path_exists(spark, target_path(store, n))], "file_name string")
-    actions = plan_changes(digests, latest, present).cache()
+    # One row per landing file; the plan is fixed here, before the loads below
+    # append to the manifest it was computed from.
+    planned = plan_changes(digests, latest, present).collect()
     audit = []
-    for row in actions.collect():
+    for row in planned:
         started = time.perf_counter()
         outcome = row.action
         if row.action != "skip":
@@ -135,10 +137,11 @@ def ingest_changed(spark: SparkSession, landing: DataFrame, store: str, schema:
             except Exception:
                 outcome = "failed"
         audit.append((run_id, row.file_name, outcome, int(row.size), int((time.perf_counter() - started) * 1000)))
-    digests.unpersist()
     audit_df = spark.createDataFrame(audit, AUDIT_SCHEMA)
     audit_df.write.mode("append").parquet(os.path.join(store, "audit"))
-    return actions.select("file_name", "digest", "action"), audit_df
+    actions = spark.createDataFrame([(r.file_name, r.digest, r.action) for r in planned],
+                                    "file_name string, digest string, action string")
+    return actions, audit_df
 
 
 def seed_manifest(manifest: DataFrame, store: str) -> None:

@@ -79,10 +79,18 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: T.StructType
     return spark.read.schema(schema).parquet(dst)
 
 
-def load_table(spark: SparkSession, name: str, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Drop, create and load a typed catalog table from a CSV file, leaving the file in place."""
+def load_table(spark: SparkSession, name: str, path: str, schema: T.StructType, header: bool = True,
+               location: str | None = None) -> DataFrame:
+    """Drop, create and load a typed catalog table from a CSV file, leaving the file in place.
+
+    ``location`` stores the table's files at a chosen path instead of the
+    warehouse folder. Loading twice gives the same rows, not twice as many.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    read_csv(spark, path, schema=schema, header=header).write.mode("overwrite").format("parquet").saveAsTable(name)
+    w = read_csv(spark, path, schema=schema, header=header).write.mode("overwrite").format("parquet")
+    if location:
+        w = w.option("path", location)
+    w.saveAsTable(name)
     return spark.table(name)
 
 
