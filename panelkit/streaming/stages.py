@@ -123,18 +123,31 @@ def stream_lookup_cache_upsert(spark: SparkSession, source: str, checkpoint: str
     return read_latest_version(spark, cache_root, lk.CACHE_SCHEMA["track_id"]).drop("lookup_id")
 
 
-def stream_late_chart_days(spark: SparkSession, source: str, checkpoint: str, folder: str,
+LATE_DAYS_SCHEMA = T.StructType([
+    T.StructField("region", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("streams", T.LongType()),
+    T.StructField("rows", T.LongType()),
+])
+
+
+def stream_late_chart_days(spark: SparkSession, source: str, checkpoint: str, table_root: str,
                            lateness: str = "3 days") -> DataFrame:
     """Daily top200 totals with a lateness bound: rows later than the bound are dropped.
 
-    The chart day is the event time. Once the watermark passes a day, its
-    total is final, written once in ``append`` mode, and its state is freed,
-    so the state holds only the days still open.
+    The chart day is the event time. A day stays open until the watermark
+    (the latest day seen minus ``lateness``) passes it; its state is then
+    freed and rows for it that arrive later are dropped. Each batch upserts
+    the totals it changed, so open days are visible too.
     """
     rows = ch.charts_fmt(read_stream(spark, source, CHART_ENTRIES))
     timed = rows.withColumn("day_start", F.col("date").cast("timestamp")).withWatermark("day_start", lateness)
     totals = timed.groupBy(F.window("day_start", "1 day").alias("w"), "region").agg(
         F.sum("streams").cast("bigint").alias("streams"), F.count(F.lit(1)).alias("rows"))
     out = totals.select("region", F.to_date(F.col("w.start")).alias("date"), "streams", "rows")
-    _run(out.writeStream.outputMode("append").format("parquet").option("path", folder), checkpoint)
-    return spark.read.parquet(folder)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert_by_key(spark, table_root, batch, ["region", "date"], LATE_DAYS_SCHEMA)
+
+    _run(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    return read_latest_version(spark, table_root, LATE_DAYS_SCHEMA)
