@@ -18,7 +18,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", "panelkit-tests", 8)
+    session = build_session("local[8]", "panelkit-tests", 8, extra={
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="panelkit-warehouse-")})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="panelkit-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
