@@ -23,6 +23,15 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     return dim
 
 
+def resplit(df: DataFrame, key: str, *others: str) -> DataFrame:
+    """``df``, an aggregate on ``key``, dealt out anew so that a join on ``key`` shuffles both its sides.
+
+    Adaptive execution only splits the hot keys of a join whose sides it has both shuffled for it;
+    an aggregate is in place already and would keep each hot key in one task.
+    """
+    return df.repartition(key, *others)
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Equi-join a fact to a dimension, broadcasting the dimension when it is small."""

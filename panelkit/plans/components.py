@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.columns import list_column
+from panelkit.operators.joins import resplit
 
 
 def star_edges(catalog: DataFrame) -> DataFrame:
@@ -22,38 +23,46 @@ def star_edges(catalog: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFrame:
-    """Smallest-label components of an undirected graph given as (src, dst) edges.
+def _towards_smallest(edges: DataFrame, smaller_only: bool) -> DataFrame:
+    """Link the neighbours of every node to the smallest node among them and itself.
 
-    Each round gives every node the smallest label among itself and its
-    neighbours, then jumps each label to its own label (pointer jumping), which
-    halves path lengths. Labels are written to ``work_dir`` every round, so
-    each round starts from a stored table rather than a growing lineage, and a
-    lost executor recomputes at most one round. Stops when no label changes.
+    ``edges`` run from the larger node (src) to the smaller (dst), and so do the results.
+    Either each node's smaller neighbours are linked and the node itself, or its larger ones.
     """
-    edges_path = os.path.join(work_dir, "edges")
-    edges.write.mode("overwrite").parquet(edges_path)
-    e = spark.read.parquet(edges_path)
-    labels = e.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label"))
-    path = os.path.join(work_dir, "labels-0")
-    labels.write.mode("overwrite").parquet(path)
-    for i in range(1, max_rounds + 1):
-        cur = spark.read.parquet(path)
-        via = e.join(cur.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "label")
-        step = cur.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce("b.label", "a.label")).alias("label"))
-        nxt = os.path.join(work_dir, f"labels-{i}")
-        jumped.write.mode("overwrite").parquet(nxt)
-        changed = spark.read.parquet(nxt).alias("n").join(cur.alias("c"), "node").where(
-            F.col("n.label") != F.col("c.label")).limit(1).count()
-        path = nxt
-        if changed == 0:
-            break
+    near = edges if smaller_only else edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = near.groupBy("src").agg(F.min("dst").alias("least")).select("src", F.least("src", "least").alias("least"))
+    links = near.join(resplit(least, "src", "least"), "src")
+    if smaller_only:
+        ends = F.explode(F.array("src", "dst"))
     else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return spark.read.parquet(path)
+        links, ends = links.where(F.col("dst") > F.col("src")), F.col("dst")
+    return links.select(ends.alias("src"), F.col("least").alias("dst")).where(F.col("src") > F.col("dst")).distinct()
+
+
+def connected_components(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFrame:
+    """Per node of an undirected graph given as (src, dst) edges: the smallest node of its component.
+
+    Alternating large-star and small-star steps turn every component into a star around its
+    smallest node, in a number of rounds that grows with the logarithm of the longest path.
+    Each round is written below ``work_dir``, so no lineage builds up and a lost executor
+    costs one round at most. Nodes are compared as they are; edges from a node to itself
+    give it a component of its own.
+    """
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(os.path.join(work_dir, name))
+        return spark.read.schema(df.schema).parquet(os.path.join(work_dir, name))
+
+    given = stored(edges.select("src", "dst"), "edges")
+    current = given.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    before, rounds = None, 0
+    while True:
+        current = stored(_towards_smallest(_towards_smallest(current, smaller_only=False), smaller_only=True), f"round-{rounds}")
+        state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == before:
+            break
+        before, rounds = state, rounds + 1
+    nodes = given.select(F.col("src").alias("node")).union(given.select("dst")).distinct()
+    return nodes.join(current.withColumnRenamed("src", "node"), "node", "left").select("node", F.coalesce("dst", "node").alias("label"))
 
 
 def artist_collaboration_components(spark: SparkSession, catalog: DataFrame, work_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import hashlib
 import itertools
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -41,6 +42,15 @@ def test_components_match_brute_force(spark, tmp_dir):
     assert got == want
 
 
+def test_long_chain_in_mixed_order_is_one_cluster(spark, tmp_dir):
+    names = [f"n{i:05d}" for i in range(2000)]
+    random.Random(1).shuffle(names)
+    edges = spark.createDataFrame([*zip(names, names[1:]), ("x", "x")], "src string, dst string")
+    got = co.connected_components(spark, edges, tmp_dir)
+    assert {r.label: r["count"] for r in got.groupBy("label").count().collect()} == {"n00000": 2000, "x": 1}
+    assert sum(name.startswith("round-") for name in os.listdir(tmp_dir)) < 40
+
+
 def _log(spark, rows):
     return spark.createDataFrame(rows, TRACK_LOOKUPS)
 
