@@ -32,13 +32,12 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[i
 
 
 def map_chunks(df: DataFrame, schema: str, work: Callable[[pa.RecordBatch, list[str]], dict], column: str = "text") -> DataFrame:
-    """Run ``work(rows, texts)`` over slices of bounded text size; it returns one array per column of ``schema``."""
-    names = [c.strip().split()[0] for c in schema.split(",")]
+    """Run ``work(rows, texts)`` over slices of bounded text size; it returns the columns of ``schema`` in order."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_chunks(batch, column):
                 out = work(batch.slice(start, len(texts)), texts)
-                yield pa.RecordBatch.from_arrays([a if isinstance(a, pa.Array) else pa.array(a) for a in (out[n] for n in names)], names=names)
+                yield pa.RecordBatch.from_arrays([a if isinstance(a, pa.Array) else pa.array(a) for a in out.values()], names=[*out])
 
     return df.mapInArrow(task, schema)

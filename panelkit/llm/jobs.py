@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import bpe, chat_format, fair_mix, license_index, line_blocks, line_crf, threshold_topk, url_filter, weak_toxicity
+from panelkit.llm import bpe, chat_format, fair_mix, license_index, line_blocks, line_crf, ngram_join, threshold_topk, url_filter, weak_toxicity
+from panelkit.session import new_work_dir
 from panelkit.sources.tables import table_path
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -67,6 +68,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return queued.orderBy(order.asc_nulls_last(), "doc_id").select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "finish")
 
 
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, named by its smallest doc_id."""
+    return ngram_join.link_documents(spark, read(spark, data_dir, "documents"), new_work_dir(spark, "near-duplicates"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     return url_filter.judge_urls(read(spark, data_dir, "pages"), url_filter.train(url_filter.labelled_urls(spark)))
