@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -31,16 +34,24 @@ def build_session(master: str = "local[*]", app_name: str = "panelkit", shuffle_
     return builder.getOrCreate()
 
 
+@lru_cache(maxsize=1)
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="panelkit-")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that store state or cut lineage write below it. It must be set: a
-    machine-local default would not be visible to other executors.
+    Jobs that store state or cut lineage write below it. Where it is unset, a local
+    session gets a scratch folder; on a cluster it must be set, because no other
+    machine would see such a folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
-    return root
+    if root:
+        return root
+    if re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")):
+        return _local_folder()
+    raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
