@@ -5,7 +5,7 @@ Sets of n-grams form a metric space. The join runs in four steps.
 1. Every n-gram is counted over the whole corpus. A document whose own n-grams, found in no
    other document, are more than the allowed distance has no partner and drops out.
 2. The others nominate pivots: two documents that link share one of the first few n-grams of
-   both (in order of their hashes), and the smallest document that holds such an n-gram is its
+   both (rare ones first), and the smallest document that holds such an n-gram is its
    pivot. A document lies in the Voronoi region of the pivot it shares most of them with.
 3. A document near a boundary is copied to each region where one of its first n-grams occurs,
    so no linked pair is torn apart.
@@ -42,6 +42,8 @@ PIECE = 4_000_000  # bytes hashed at a time
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 BLANK = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
 MULTIPLIER = 0x9E3779B97F4A7C15
+HOT = b"\xff" * 16  # stands in for the holders of an n-gram that take no part in the count
+HASH_BITS = 58  # of an n-gram, below the magnitude of its count
 RUN = np.dtype([("key", "S16"), ("size", "<i4"), ("count", "<i4")])  # a document's share of a packed row
 
 
@@ -113,10 +115,12 @@ def document_sets(docs: DataFrame) -> DataFrame:
 
 
 def shared_parts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Sets of which at least ``percent`` % occur in other sets too: key, size and those n-grams.
+    """Sets of which at least ``percent`` % occur in other sets too: key, size and those n-grams, rare ones first.
 
     N-grams travel packed, a row for each chunk of texts and part of all hashes. Those that many
-    texts of a chunk hold are known to be shared, so but two of their holders take part in the count.
+    texts of a chunk hold are known to be common. Only one of their holders takes part in the
+    count, with a mark, so no n-gram gathers all its holders in one task. The magnitude of an
+    n-gram's count comes to stand above its hash, the same for all holders, which puts rare ones first.
     """
     parts = max(1, -(-(docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS))
 
@@ -132,11 +136,13 @@ def shared_parts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 begins = np.flatnonzero(np.concatenate(([True], np.diff(grams[order]) != 0)))
                 held = np.diff(np.append(begins, len(order)))
                 place = np.arange(len(order)) - np.repeat(begins, held)
-                part = np.empty(len(order), np.int64)
-                part[order] = np.where((np.repeat(held, held) > COMMON) & (place >= 2), -1 - owner[order] % parts, (grams[order] % np.uint64(parts)).astype(np.int64))
-                order = np.argsort(part, kind="stable")
+                grams, owner, common = grams[order], owner[order], np.repeat(held, held) > COMMON
+                part = np.where(common & (place > 0), -1 - owner % parts, (grams % np.uint64(parts)).astype(np.int64))
+                marked = np.flatnonzero(common & (place == 0))
+                part, grams, owner = np.append(part, part[marked]), np.append(grams, grams[marked]), np.append(owner, np.full(len(marked), len(sets)))
+                order = np.argsort(part * (len(sets) + 1) + owner)
                 part, grams, owner = part[order], grams[order], owner[order]
-                keys = np.array([*sets], "S16")
+                keys, sizes = np.array([*sets, HOT], "S16"), np.append(sizes, 0)
                 cuts = [*np.flatnonzero(np.concatenate(([True], np.diff(part) != 0))), len(part)]
                 rows = []
                 for a, b in zip(cuts, cuts[1:], strict=False):
@@ -151,13 +157,19 @@ def shared_parts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         runs = np.frombuffer(b"".join(part["runs"].to_pylist()), RUN)
         keys, first, key = np.unique(runs["key"], return_index=True, return_inverse=True)
         owner = np.repeat(key, runs["count"])
+        magnitude = np.full(len(grams), 31)
         if part["part"][0].as_py() >= 0:
             order = np.argsort(grams)
             grams, owner = grams[order], owner[order]
             begins = np.flatnonzero(np.concatenate(([True], np.diff(grams) != 0)))
-            several = np.minimum.reduceat(owner, begins) != np.maximum.reduceat(owner, begins)
-            shared = np.repeat(several, np.diff(np.append(begins, len(grams))))
-            grams, owner = grams[shared], owner[shared]
+            held = np.diff(np.append(begins, len(grams)))
+            last = np.maximum.reduceat(owner, begins)
+            several = np.minimum.reduceat(owner, begins) != last
+            hot = keys[last] == np.bytes_(HOT)  # the greatest key of all
+            magnitude = np.repeat(np.where(hot, magnitude[:1], np.minimum(np.log2(held).astype(np.int64), 30)), held)
+            wanted = np.repeat(several, held) & (keys[owner] != np.bytes_(HOT))
+            grams, owner, magnitude = grams[wanted], owner[wanted], magnitude[wanted]
+        grams = (grams >> np.uint64(64 - HASH_BITS)) | (magnitude.astype(np.uint64) << np.uint64(HASH_BITS))
         order = np.argsort(owner, kind="stable")
         who, count = np.unique(owner, return_counts=True)
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(count))), pa.int32()), pa.array(grams[order].view(np.int64)))
