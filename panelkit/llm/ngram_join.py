@@ -34,7 +34,7 @@ from panelkit.plans.components import connected_components
 
 WORDS = 5  # of an n-gram
 PERCENT = 80  # least similarity of a link
-PART_CHARS = 12_000_000  # characters of text whose n-grams one task counts
+PART_CHARS = 24_000_000  # characters of text whose n-grams one task counts
 COMMON = 8  # documents of a chunk with an n-gram, beyond which it is known to be shared
 REGION_BLOCK = 2000  # documents of a region that one task takes; larger regions are joined block by block
 KEPT_PIVOTS = 8  # of a region, whose distances rule out pairs
@@ -42,9 +42,10 @@ PIECE = 4_000_000  # bytes hashed at a time
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 BLANK = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
 MULTIPLIER = 0x9E3779B97F4A7C15
-HOT = b"\xff" * 16  # stands in for the holders of an n-gram that take no part in the count
+HOT = np.uint64(2**64 - 1)  # stands in for the holders of an n-gram that take no part in the count
 HASH_BITS = 58  # of an n-gram, below the magnitude of its count
-RUN = np.dtype([("key", "S16"), ("size", "<i4"), ("count", "<i4")])  # a document's share of a packed row
+PACKED_BYTES = 6  # of an n-gram's hash that travel, besides the part it belongs to
+RUN = np.dtype([("key", "<u8"), ("size", "<i4"), ("count", "<i4")])  # a document's share of a packed row
 
 
 @lru_cache(maxsize=1)
@@ -98,9 +99,9 @@ def ngram_sets(texts: list[str], n: int = WORDS) -> list[np.ndarray]:
     return out
 
 
-def set_key(grams: np.ndarray) -> bytes | None:
-    """A digest that stands for the set; texts with equal sets share it. None for an empty set."""
-    return hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None
+def set_key(grams: np.ndarray) -> int | None:
+    """A 64-bit digest that stands for the set; texts with equal sets share it. None for an empty set."""
+    return int.from_bytes(hashlib.blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True) if len(grams) else None
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
@@ -108,10 +109,10 @@ def document_sets(docs: DataFrame) -> DataFrame:
 
     def work(rows: pa.RecordBatch, texts: list[str]) -> dict:
         sets = ngram_sets(texts)
-        return {"doc_id": rows.column("doc_id"), "text_hash": rows.column("text_hash"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set_key": pa.array([set_key(s) for s in sets], pa.binary())}
+        return {"doc_id": rows.column("doc_id"), "text_hash": rows.column("text_hash"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set_key": pa.array([set_key(s) for s in sets], pa.int64())}
 
     kind = dict(docs.dtypes)["doc_id"]
-    return map_chunks(pick(docs, doc_id="doc_id", text="text", text_hash=F.xxhash64("text")), f"doc_id {kind}, text_hash long, n_shingles long, set_key binary", work)
+    return map_chunks(pick(docs, doc_id="doc_id", text="text", text_hash=F.xxhash64("text")), f"doc_id {kind}, text_hash long, n_shingles long, set_key long", work)
 
 
 def shared_parts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -142,43 +143,44 @@ def shared_parts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 part, grams, owner = np.append(part, part[marked]), np.append(grams, grams[marked]), np.append(owner, np.full(len(marked), len(sets)))
                 order = np.argsort(part * (len(sets) + 1) + owner)
                 part, grams, owner = part[order], grams[order], owner[order]
-                keys, sizes = np.array([*sets, HOT], "S16"), np.append(sizes, 0)
+                keys, sizes = np.append(np.array([*sets], np.int64).view(np.uint64), HOT), np.append(sizes, 0)
                 cuts = [*np.flatnonzero(np.concatenate(([True], np.diff(part) != 0))), len(part)]
                 rows = []
                 for a, b in zip(cuts, cuts[1:], strict=False):
                     who, count = np.unique(owner[a:b], return_counts=True)
                     runs = np.empty(len(who), RUN)
                     runs["key"], runs["size"], runs["count"] = keys[who], sizes[who], count
-                    rows.append((int(part[a]), grams[a:b].tobytes(), runs.tobytes()))
+                    hashes = (grams[a:b] // np.uint64(parts)).view(np.uint8).reshape(-1, 8)[:, :PACKED_BYTES] if part[a] >= 0 else grams[a:b]
+                    rows.append((int(part[a]), hashes.tobytes(), runs.tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.binary(), pa.binary()), strict=True)], names=["part", "grams", "runs"])
 
-    def count(part: pa.Table) -> pa.Table:
-        grams = np.frombuffer(b"".join(part["grams"].to_pylist()), np.uint64)
-        runs = np.frombuffer(b"".join(part["runs"].to_pylist()), RUN)
-        keys, first, key = np.unique(runs["key"], return_index=True, return_inverse=True)
-        owner = np.repeat(key, runs["count"])
-        magnitude = np.full(len(grams), 31)
-        if part["part"][0].as_py() >= 0:
+    def count(rows: pa.Table) -> pa.Table:
+        part, packed = rows["part"][0].as_py(), b"".join(rows["grams"].to_pylist())
+        runs = np.frombuffer(b"".join(rows["runs"].to_pylist()), RUN)
+        owner = np.repeat(np.arange(len(runs)), runs["count"])
+        if part < 0:  # known to be common
+            grams = np.frombuffer(packed, np.uint64)
+            grams, home, magnitude = grams // np.uint64(parts), grams % np.uint64(parts), np.uint64(31)
+            grams &= np.uint64((1 << 8 * PACKED_BYTES) - 1)
+        else:
+            grams = np.zeros((len(packed) // PACKED_BYTES, 8), np.uint8)
+            grams[:, :PACKED_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, PACKED_BYTES)
+            grams = grams.reshape(-1).view(np.uint64)
             order = np.argsort(grams)
             grams, owner = grams[order], owner[order]
             begins = np.flatnonzero(np.concatenate(([True], np.diff(grams) != 0)))
-            held = np.diff(np.append(begins, len(grams)))
-            last = np.maximum.reduceat(owner, begins)
-            several = np.minimum.reduceat(owner, begins) != last
-            hot = keys[last] == np.bytes_(HOT)  # the greatest key of all
-            magnitude = np.repeat(np.where(hot, magnitude[:1], np.minimum(np.log2(held).astype(np.int64), 30)), held)
-            wanted = np.repeat(several, held) & (keys[owner] != np.bytes_(HOT))
-            grams, owner, magnitude = grams[wanted], owner[wanted], magnitude[wanted]
-        grams = (grams >> np.uint64(64 - HASH_BITS)) | (magnitude.astype(np.uint64) << np.uint64(HASH_BITS))
-        order = np.argsort(owner, kind="stable")
-        who, count = np.unique(owner, return_counts=True)
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(count))), pa.int32()), pa.array(grams[order].view(np.int64)))
-        names = pa.array([k.ljust(16, b"\0") for k in keys[who].tolist()], pa.binary())
-        return pa.table({"key": names, "size": pa.array(runs["size"][first[who]], pa.int32()), "grams": lists})
+            held, key = np.diff(np.append(begins, len(grams))), runs["key"][owner]
+            last = np.maximum.reduceat(key, begins)
+            several = np.minimum.reduceat(key, begins) != last
+            magnitude = np.repeat(np.where(last == HOT, 31, np.minimum(np.log2(held), 30)).astype(np.uint64), held)
+            wanted = np.repeat(several, held) & (key != HOT)
+            grams, owner, magnitude, home = grams[wanted], owner[wanted], magnitude[wanted], np.uint64(part)
+        grams = (grams * np.uint64(parts) + home) & np.uint64((1 << HASH_BITS) - 1) | magnitude << np.uint64(HASH_BITS)
+        return pa.table({"key": runs["key"][owner].view(np.int64), "size": runs["size"][owner], "gram": grams.view(np.int64)})
 
     packed = pick(docs, text="text").mapInArrow(pack, "part long, grams binary, runs binary")
-    found = packed.groupBy("part").applyInArrow(count, "key binary, size int, grams array<long>")
-    whole = found.select("key", "size", F.explode("grams").alias("gram")).groupBy("key").agg(F.first("size").alias("size"), F.array_sort(F.collect_set("gram")).alias("grams"))
+    found = packed.groupBy("part").applyInArrow(count, "key long, size int, gram long")
+    whole = found.groupBy("key").agg(F.first("size").alias("size"), F.array_sort(F.collect_set("gram")).alias("grams"))
     return whole.where(100 * F.size("grams") >= percent * F.col("size"))
 
 
@@ -234,13 +236,13 @@ def join_regions(sets: DataFrame, placed: DataFrame, percent: int = PERCENT) ->
 
     def task(block: pa.Table) -> pa.Table:
         block = block.sort_by("key").combine_chunks()
-        keys, lists = block["key"].to_pylist(), block["grams"].combine_chunks()
+        keys, lists = block["key"].to_numpy(), block["grams"].combine_chunks()
         owner = np.repeat(np.arange(len(keys)), np.diff(lists.offsets.to_numpy()))
         group = link_region(block["size"].to_numpy(), owner, lists.flatten().to_numpy(), percent)
         linked = np.flatnonzero(group != np.arange(len(keys)))
-        return pa.table({"src": pa.array([keys[i] for i in linked], pa.binary()), "dst": pa.array([keys[i] for i in group[linked]], pa.binary())})
+        return pa.table({"src": keys[linked], "dst": keys[group[linked]]})
 
-    return dealt.join(sets, "key").groupBy("region", "a", "b").applyInArrow(task, "src binary, dst binary")
+    return dealt.join(sets, "key").groupBy("region", "a", "b").applyInArrow(task, "src long, dst long")
 
 
 def link_documents(spark: SparkSession, docs: DataFrame, work_dir: str, percent: int = PERCENT) -> DataFrame:
@@ -256,7 +258,7 @@ def link_documents(spark: SparkSession, docs: DataFrame, work_dir: str, percent:
         df.write.parquet(os.path.join(work_dir, name))
         return spark.read.schema(df.schema).parquet(os.path.join(work_dir, name))
 
-    rows = document_sets(docs)
+    rows = stored(document_sets(docs), "documents")
     sets = stored(shared_parts(docs, percent), "sets")
     links = join_regions(sets, stored(assign_regions(sets, percent), "regions"), percent)
     groups = connected_components(spark, links, os.path.join(work_dir, "groups"))
