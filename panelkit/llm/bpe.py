@@ -29,7 +29,7 @@ LETTER, NUMBER, OTHER, SHORT, LONG, SPACE, LAST_BLANK, LAST_SPACE, BREAK = range
 # States: what the piece that covers the previous character may still take in.
 CLOSED, IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACE, AFTER_BLANK, ONE_MORE, TWO_MORE = range(8)
 
-PIECES_KEPT = 800_000  # pieces whose ids a task remembers before it starts afresh
+PIECES_KEPT = 400_000  # pieces whose ids a task remembers before it starts afresh
 LONG_PIECE = 100  # bytes beyond which searching the list of pairs costs more than a heap
 NONE = 1 << 32  # above every rank
 CODE_POINTS = 0x110000
