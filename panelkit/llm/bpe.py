@@ -21,7 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from panelkit.llm.frames import map_chunks, pick
+from panelkit.llm.frames import map_batches, map_chunks, pick
 
 # Symbols. Two need a look ahead: an apostrophe that would open a contraction of one or two
 # letters, and the last white-space character before other text, which a blank joins to that text.
@@ -29,7 +29,7 @@ LETTER, NUMBER, OTHER, SHORT, LONG, SPACE, LAST_BLANK, LAST_SPACE, BREAK = range
 # States: what the piece that covers the previous character may still take in.
 CLOSED, IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACE, AFTER_BLANK, ONE_MORE, TWO_MORE = range(8)
 
-PIECES_KEPT = 400_000  # pieces whose ids a task remembers before it starts afresh
+PIECES_KEPT = 200_000  # pieces whose ids a task remembers before it starts afresh
 LONG_PIECE = 100  # bytes beyond which searching the list of pairs costs more than a heap
 NONE = 1 << 32  # above every rank
 CODE_POINTS = 0x110000
@@ -254,4 +254,4 @@ def decode_documents(encoded: DataFrame, rank_lines: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("n_tokens"), rows.column("ids"), pa.array(decoded, pa.binary())], names=["doc_id", "n_tokens", "ids", "decoded"])
 
     kind = dict(encoded.dtypes)["doc_id"]
-    return encoded.select("doc_id", "n_tokens", "ids", "ends").mapInArrow(task, f"doc_id {kind}, n_tokens long, ids binary, decoded binary")
+    return map_batches(encoded.select("doc_id", "n_tokens", "ids", "ends"), task, f"doc_id {kind}, n_tokens long, ids binary, decoded binary")

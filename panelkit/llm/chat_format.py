@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.frames import CHUNK_CHARS, pick
+from panelkit.llm.frames import CHUNK_CHARS, map_batches, pick
 
 OPEN, MIDDLE, CLOSE = "<|im_start|>", "\n", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
@@ -89,7 +89,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     kind = dict(turns.dtypes)["conv_id"]
     rows = pick(turns, conv_id="conv_id", place=F.col("turn").cast("long"), role=F.coalesce("role", F.lit("")), text=F.coalesce("text", F.lit("")))
-    parts = rows.mapInArrow(task, f"conv_id {kind}, place long, role string, part string, head long")
+    parts = map_batches(rows, task, f"conv_id {kind}, place long, role string, part string, head long")
     ordered = F.array_sort(F.collect_list(F.struct(F.coalesce("place", F.lit(-(1 << 63))).alias("place"), "role", "part", "head")))
     whole = parts.groupBy("conv_id").agg(ordered.alias("parts"))
     ends = F.aggregate("parts", F.array(F.lit(0).cast("long")), lambda a, p: F.array_append(a, F.element_at(a, -1) + F.octet_length(p["part"])))
@@ -112,4 +112,4 @@ def read_back(formatted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("conv_id"), batch.column("n_turns"), pa.array(turns, kind), pa.array(trained, pa.string()), pc.cast(pc.utf8_length(batch.column("formatted")), pa.int64())], names=["conv_id", "n_turns", "turns", "trained", "formatted_chars"])
 
     kind = dict(formatted.dtypes)["conv_id"]
-    return formatted.mapInArrow(task, f"conv_id {kind}, n_turns long, turns array<struct<role: string, text: string>>, trained string, formatted_chars long")
+    return map_batches(formatted, task, f"conv_id {kind}, n_turns long, turns array<struct<role: string, text: string>>, trained string, formatted_chars long")

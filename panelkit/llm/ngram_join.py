@@ -28,12 +28,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.frames import map_chunks, pick, text_chunks
+from panelkit.llm.frames import map_batches, map_chunks, pick, text_chunks
 from panelkit.operators.joins import resplit
 from panelkit.plans.components import connected_components
 
 WORDS = 5  # of an n-gram
 PERCENT = 80  # least similarity of a link
+PACK_CHARS = 2_000_000  # characters of text whose n-grams are packed together
 PART_CHARS = 24_000_000  # characters of text whose n-grams one task counts
 COMMON = 8  # documents of a chunk with an n-gram, beyond which it is known to be shared
 REGION_BLOCK = 2000  # documents of a region that one task takes; larger regions are joined block by block
@@ -127,7 +128,7 @@ def shared_parts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_chunks(batch):
+            for _, texts in text_chunks(batch, chars=PACK_CHARS):
                 sets = {set_key(s): s for s in ngram_sets(texts) if len(s)}
                 if not sets:
                     continue
@@ -176,9 +177,10 @@ def shared_parts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             wanted = np.repeat(several, held) & (key != HOT)
             grams, owner, magnitude, home = grams[wanted], owner[wanted], magnitude[wanted], np.uint64(part)
         grams = (grams * np.uint64(parts) + home) & np.uint64((1 << HASH_BITS) - 1) | magnitude << np.uint64(HASH_BITS)
+        pa.default_memory_pool().release_unused()
         return pa.table({"key": runs["key"][owner].view(np.int64), "size": runs["size"][owner], "gram": grams.view(np.int64)})
 
-    packed = pick(docs, text="text").mapInArrow(pack, "part long, grams binary, runs binary")
+    packed = map_batches(pick(docs, text="text"), pack, "part long, grams binary, runs binary")
     found = packed.groupBy("part").applyInArrow(count, "key long, size int, gram long")
     whole = found.groupBy("key").agg(F.first("size").alias("size"), F.array_sort(F.collect_set("gram")).alias("grams"))
     return whole.where(100 * F.size("grams") >= percent * F.col("size"))

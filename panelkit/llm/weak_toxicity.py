@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.frames import map_chunks, pick
+from panelkit.llm.frames import map_batches, map_chunks, pick
 
 TRAIN_ROWS = 20_000  # labelled rows that the model is fitted on, picked by the hash of their id
 MAX_VOTERS = 400
 MAX_SIGNALS = 6000  # inputs of the linear classifier
+WORDS_KEPT = 200_000  # words whose signals a task remembers before it starts afresh
 MIN_TOXIC = 4  # toxic texts that must hold a signal
 STARTS = (3, 4, 5, 6, 7)  # lengths of the word beginnings looked at
 ANNOTATOR_ERROR = 0.02
@@ -57,16 +58,20 @@ def held_out(doc_id: str = "doc_id"):
 def label_model(votes: np.ndarray, label: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Posterior chance that each text is toxic, from a 0/1 vote per text and voter and the annotators' labels."""
     chance = np.where(label > 0, 1 - ANNOTATOR_ERROR, ANNOTATOR_ERROR).astype(float)
-    error = ANNOTATOR_ERROR
+    error, together = ANNOTATOR_ERROR, (votes.T @ votes).astype(float)
     for _ in range(rounds):
         toxic, clean = chance.sum() + 1, (1 - chance).sum() + 1
-        on_toxic, on_clean = (chance @ votes + 0.5) / (toxic + 1), ((1 - chance) @ votes + 0.5) / (clean + 1)
-        rest = votes - np.outer(chance, on_toxic) - np.outer(1 - chance, on_clean)  # what the class doesn't explain
-        scale = np.sqrt((rest**2).sum(0)) + 1e-9
-        alike = np.clip((rest.T @ rest) / np.outer(scale, scale), 0, 1)
+        sides = np.column_stack((chance, 1 - chance))
+        heard = (sides.T.astype(np.float32) @ votes).astype(float)
+        rates = (heard + 0.5) / (np.array([[toxic], [clean]]) + 1)
+        on_toxic, on_clean = rates
+        explained = heard.T @ rates
+        rest = together - explained - explained.T + rates.T @ (sides.T @ sides) @ rates  # products of what the class doesn't explain
+        scale = np.sqrt(np.maximum(rest.diagonal(), 0)) + 1e-9
+        alike = np.clip(rest / np.outer(scale, scale), 0, 1)
         share = 1 / np.maximum(1, alike.sum(1))
         spoke, silent = np.log(on_toxic / on_clean) * share, np.log((1 - on_toxic) / (1 - on_clean)) * share
-        odds = np.log(toxic / clean) + votes @ (spoke - silent) + silent.sum() + np.where(label > 0, 1, -1) * np.log((1 - error) / error)
+        odds = np.log(toxic / clean) + votes @ (spoke - silent).astype(np.float32) + silent.sum() + np.where(label > 0, 1, -1) * np.log((1 - error) / error)
         chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         error = np.clip(np.abs(chance - (label > 0)).mean(), 0.001, ANNOTATOR_ERROR)
     return chance
@@ -86,11 +91,10 @@ def fit_linear(rows: np.ndarray, columns: np.ndarray, n_columns: int, target: np
     return theta[:-1], float(theta[-1])
 
 
-def fit(found: list[list[str]], label: np.ndarray, chosen: list[str]) -> Scorer:
-    """Label model and classifier over texts given by their chosen signals, the strongest first in ``chosen``."""
-    index = {s: i for i, s in enumerate(chosen)}
-    rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
-    columns = np.array([index[s] for x in found for s in x], np.int64)
+def fit(found: list[np.ndarray], label: np.ndarray, chosen: list[str]) -> Scorer:
+    """Label model and classifier over texts given by the places of their signals in ``chosen``, the strongest first."""
+    rows = np.repeat(np.arange(len(found), dtype=np.int32), [len(x) for x in found])
+    columns = np.concatenate(found).astype(np.int32)
     votes = np.zeros((len(found), min(MAX_VOTERS, len(chosen))), np.float32)
     voting = columns < votes.shape[1]
     votes[rows[voting], columns[voting]] = 1
@@ -118,27 +122,27 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Scorer
     def tally(batches):
         for batch in batches:
             count: dict[str, list[int]] = {}
-            for row in batch.to_pylist():
-                for s in signals_of(row["words"]):
-                    count.setdefault(s, [0, 0])[row["toxic"]] += 1
+            for toxic, words in zip(batch.column("toxic").to_pylist(), batch.column("words"), strict=True):
+                for s in signals_of(words.as_py()):
+                    count.setdefault(s, [0, 0])[toxic] += 1
             yield pa.RecordBatch.from_arrays([pa.array([*count], pa.string()), pa.array([c[1] for c in count.values()], pa.int64()), pa.array([c[0] for c in count.values()], pa.int64())], names=["signal", "toxic", "clean"])
 
-    counts = words.mapInArrow(tally, "signal string, toxic long, clean long").groupBy("signal").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = map_batches(words, tally, "signal string, toxic long, clean long").groupBy("signal").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     on_toxic, on_clean = (F.col("toxic") + 0.5) / (total[True] + 1), (F.col("clean") + 0.5) / (total[False] + 1)
     strength = F.log(on_toxic / on_clean) * F.sqrt("toxic")
     best = counts.where((F.col("toxic") >= MIN_TOXIC) & (on_toxic > 1.5 * on_clean)).orderBy(strength.desc(), "signal").limit(MAX_SIGNALS)
     chosen = [r.signal for r in best.select("signal").collect()]
     if not chosen:
         return None
-    wanted = frozenset(chosen)
+    place = {s: i for i, s in enumerate(chosen)}
 
     def hits(batches):
         for batch in batches:
-            out = [sorted(signals_of(w) & wanted) for w in batch.column("words").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(out, pa.list_(pa.string()))], names=["toxic", "signals"])
+            out = [np.array(sorted(place[s] for s in signals_of(w.as_py()) if s in place), "<u2").tobytes() for w in batch.column("words")]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(out, pa.binary())], names=["toxic", "signals"])
 
-    got = sorted((r.signals, r.toxic) for r in words.mapInArrow(hits, "toxic boolean, signals array<string>").collect())
-    return fit([x for x, _ in got], np.array([y for _, y in got]), chosen)
+    got = sorted((bytes(r.signals), r.toxic) for r in map_batches(words, hits, "toxic boolean, signals binary").collect())
+    return fit([np.frombuffer(x, "<u2") for x, _ in got], np.array([y for _, y in got]), chosen)
 
 
 def score_toxicity(docs: DataFrame, scorer: Scorer | None) -> DataFrame:
@@ -158,7 +162,7 @@ def score_toxicity(docs: DataFrame, scorer: Scorer | None) -> DataFrame:
             found: set[str] = set()
             for w in set(WORD.findall(t.lower())):
                 if (hit := known.get(w)) is None:
-                    if len(known) > 1_000_000:
+                    if len(known) > WORDS_KEPT:
                         known.clear()
                     hit = known[w] = tuple(s for s in signals(w) if s in weights)
                 found.update(hit)
