@@ -3,7 +3,6 @@
 from panelkit.functions.columns import (
     band_labels,
     calendar_month,
-    fill_default,
     format_fixed,
     list_column,
     md5_key,
@@ -15,7 +14,6 @@ from panelkit.functions.columns import (
 __all__ = [
     "band_labels",
     "calendar_month",
-    "fill_default",
     "format_fixed",
     "list_column",
     "md5_key",

@@ -1,15 +1,11 @@
 """Column expressions shared by the stages.
 
-All but ``format_fixed`` are native Spark expressions, so they stay inside
+All are native Spark expressions, so they stay inside
 whole-stage code generation and never leave the JVM.
 """
 
 from __future__ import annotations
 
-import decimal
-
-import pandas as pd
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,35 +69,18 @@ def scaled_ratio(num: ColumnLike, den: ColumnLike, scale: float = 1.0) -> Column
     return ratio if scale == 1.0 else ratio * F.lit(float(scale))
 
 
-def fill_default(c: ColumnLike, default) -> Column:
-    """Replace NULL with a constant."""
-    return F.coalesce(_col(c), F.lit(default))
-
-
 def format_fixed(c: ColumnLike, digits: int = 2) -> Column:
     """Text with exactly ``digits`` decimals, rounded half away from zero.
 
     Rounding works on the exact binary value of the double, so 1.005 (stored
-    as 1.00499...) gives ``1.00``. Spark's own ``round`` and ``format_string``
-    round the shortest decimal form instead, so this small helper runs as an
-    Arrow-batched pandas UDF. A value that rounds to zero from below keeps its
-    sign (``-0.00``).
+    as 1.00499...) gives ``1.00``. ``format_number`` does the same but for true
+    ties, which it rounds to even; those move a little away from zero first.
+    A value that rounds to zero from below keeps its sign (``-0.00``).
     """
-    return _fixed_text(digits)(_col(c).cast("double"))
-
-
-def _fixed_text(digits: int):
-    quantum = decimal.Decimal(1).scaleb(-digits)
-
-    def render(values: pd.Series) -> pd.Series:
-        def one(v):
-            if v is None or v != v:
-                return None
-            return format(decimal.Decimal(v).quantize(quantum, rounding=decimal.ROUND_HALF_UP), "f")
-
-        return pd.Series([one(v) for v in values.astype(object)], dtype=object)
-
-    return F.pandas_udf(render, "string")
+    v = _col(c).cast("double")
+    tie = F.abs(v * 2.0 ** (digits + 1)) % 2 == 1
+    moved = F.when(tie, v + F.signum(v) * 0.1 * 10.0 ** -digits).otherwise(v)
+    return F.when(~F.isnan(v), F.call_function("format_number", moved, F.lit("0." + "0" * digits)))
 
 
 def calendar_month(date: ColumnLike) -> Column:

@@ -1,4 +1,4 @@
-"""Join helpers: checked broadcasts, de-duplicated lookups, previous-period pairing."""
+"""Join helpers: splittable hot keys, de-duplicated lookups, previous-period pairing."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that a join broadcasts to every task. Above it the
-# join falls back to a shuffle join, where adaptive execution still splits skew.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged.
-
-    The check counts at most ``max_rows + 1`` rows, so its cost is bounded even
-    when the dimension turns out to be large.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def resplit(df: DataFrame, key: str, *others: str) -> DataFrame:
     """``df``, an aggregate on ``key``, dealt out anew so that a join on ``key`` shuffles both its sides.
 
@@ -32,12 +16,6 @@ def resplit(df: DataFrame, key: str, *others: str) -> DataFrame:
     return df.repartition(key, *others)
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Equi-join a fact to a dimension, broadcasting the dimension when it is small."""
-    return fact.join(broadcast_if_small(dim, max_rows), on=list([on] if isinstance(on, str) else on), how=how)
-
-
 def unique_lookup(dim: DataFrame, key: str, value: str) -> DataFrame:
     """One row per key with the greatest non-NULL value, so a join never multiplies facts.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelkit import config
 from panelkit.functions.columns import list_column, md5_key, scaled_ratio
 from panelkit.operators.aggregates import pivot_sum, sorted_set
+from panelkit.operators.joins import resplit
 
 
 def charted_tracks(fmt: DataFrame) -> DataFrame:
@@ -45,12 +46,12 @@ def charts_artists(fmt: DataFrame, track_artist: DataFrame) -> DataFrame:
     when its measured size allows and otherwise splits skewed tracks.
     """
     bridge = track_artist.select("track_id", md5_key("artist").alias("artist_id"))
-    return fmt.join(bridge, "track_id").select("region", "date", "artist_id", "streams")
+    return fmt.join(resplit(bridge, "track_id", "artist_id"), "track_id").select("region", "date", "artist_id", "streams")
 
 
 def charts_genres(fmt: DataFrame, track_genre: DataFrame) -> DataFrame:
     """A row per chart row and genre of its track, each with the full stream count."""
-    return fmt.join(track_genre, "track_id").select("region", "date", "genre", "streams")
+    return fmt.join(resplit(track_genre, "track_id", "genre"), "track_id").select("region", "date", "genre", "streams")
 
 
 def genre_mapping(genres: Sequence[str] = config.GENRES) -> dict[str, str]:
@@ -88,7 +89,7 @@ def daily_genre_totals(fmt: DataFrame, weights: DataFrame, genres: Sequence[str]
     over all chart rows; ``has_genre`` tells whether any row had a listed genre.
     """
     cols = list(genre_mapping(genres).values())
-    joined = fmt.join(weights, "track_id", "left")
+    joined = fmt.join(resplit(weights, "track_id", "__listed"), "track_id", "left")
     return joined.groupBy("region", "date").agg(
         F.sum("streams").cast("bigint").alias("streams"),
         F.coalesce(F.max("__listed"), F.lit(False)).alias("has_genre"),
@@ -144,7 +145,7 @@ def artist_genre_sets(catalog: DataFrame) -> DataFrame:
 def charts_genres_by_artist(chart_artists: DataFrame, artist_genres: DataFrame) -> DataFrame:
     """Genres reached through artists: a chart row counts once per artist per genre."""
     elements = artist_genres.select("artist_id", F.explode("genres").alias("genre"))
-    return chart_artists.join(elements, "artist_id").select("region", "date", "genre", "streams")
+    return chart_artists.join(resplit(elements, "artist_id", "genre"), "artist_id").select("region", "date", "genre", "streams")
 
 
 def track_artist_documents(track_ids: DataFrame) -> DataFrame:

@@ -18,8 +18,10 @@ from panelkit.sources.state import read_latest_version, write_new_version
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or broken text)."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the whole text is one JSON object, not an array, scalar, broken text or one with a remainder."""
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))  # a remainder breaks the list or adds to it
+    return (F.schema_of_variant(F.try_parse_json(body)).startswith("OBJECT") & alone.isNotNull()
+            & F.try_variant_get(alone, "$[1]", "variant").isNull())
 
 
 def usable(log: DataFrame) -> Column:

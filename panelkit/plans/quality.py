@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from panelkit import config
 from panelkit.functions.columns import url_last_segment, url_strip_prefix
-from panelkit.operators.joins import broadcast_if_small
 
 CHART_COLUMNS = ["title", "rank", "date", "artist", "url", "region", "chart", "trend", "streams"]
 
@@ -25,7 +24,7 @@ def chart_row_reason(start: dt.date = config.PANEL_START, end: dt.date = config.
                      prefix: str = config.TRACK_URL_PREFIX) -> Column:
     """Reason a raw chart row fails its checks, the first failing check winning; NULL if clean."""
     c = F.col
-    url_pattern = "^" + prefix.replace(".", "\\.") + "[A-Za-z0-9]{22}$"
+    url_pattern = "^" + prefix.replace(".", "\\.") + "[A-Za-z0-9]{22}\\z"
     nulls = None
     for name in ["title", "artist", "url", "region", "chart", "rank", "date", "trend"]:
         nulls = c(name).isNull() if nulls is None else (nulls | c(name).isNull())
@@ -65,7 +64,7 @@ def weather_validation(readings: DataFrame, stations: DataFrame) -> DataFrame:
         ("bad_value", (c("avg_temp_c").isNotNull() & ~c("avg_temp_c").between(-90.0, 60.0))
          | (c("precipitation_mm") < 0) | (c("snow_depth_mm") < 0)),
     ]
-    joined = readings.join(broadcast_if_small(known), "station_id", "left")
+    joined = readings.join(known, "station_id", "left")
     return joined.select(*readings.columns, _first_failure(checks).alias("reason"))
 
 

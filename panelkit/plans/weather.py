@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelkit import config
 from panelkit.functions.columns import band_labels, calendar_month
-from panelkit.operators.joins import broadcast_if_small, unique_lookup
+from panelkit.operators.joins import unique_lookup
 
 
 def _day(d: dt.date | str) -> dt.date:
@@ -22,11 +22,10 @@ def readings_in_range(readings: DataFrame, start: dt.date | str, end: dt.date |
     Written as a half-open range on the raw timestamp so that Parquet row-group
     statistics can skip data; it equals ``to_date(date) BETWEEN start AND end``.
     """
-    lo = dt.datetime.combine(_day(start), dt.time())
-    hi = dt.datetime.combine(_day(end) + dt.timedelta(days=1), dt.time())
-    ts = F.col("date")
-    return readings.where((ts >= F.lit(lo).cast(readings.schema["date"].dataType))
-                          & (ts < F.lit(hi).cast(readings.schema["date"].dataType)))
+    kind, ts = readings.schema["date"].dataType, F.col("date")
+    after = _day(end) + dt.timedelta(days=1)
+    # Bounds are text until Spark casts them: a Python datetime would shift with the driver's zone.
+    return readings.where((ts >= F.lit(f"{_day(start)} 00:00:00").cast(kind)) & (ts < F.lit(f"{after} 00:00:00").cast(kind)))
 
 
 def stations_dimension(stations: DataFrame) -> DataFrame:
@@ -40,11 +39,10 @@ def station_country_weather(readings: DataFrame, stations: DataFrame) -> DataFra
     """Each reading tagged with one country of its station; unknown stations drop.
 
     Stations are first reduced to one row each (the greatest country), so a
-    station listed twice never doubles its readings. The station table is tiny
-    next to the readings and is broadcast after a size check.
+    station listed twice never doubles its readings.
     """
     dim = unique_lookup(stations.select("station_id", "country"), "station_id", "country")
-    return readings.join(broadcast_if_small(dim), "station_id").select(
+    return readings.join(dim, "station_id").select(
         "country", F.to_date("date").alias("date"),
         F.col("avg_temp_c").alias("temperature_c"), "precipitation_mm",
     )
@@ -60,7 +58,7 @@ def daily_country_weather(readings: DataFrame, stations: DataFrame, start=config
     averaging.
     """
     dim = stations.where(F.col("country").isNotNull()).select("station_id", "country")
-    paired = readings_in_range(readings, start, end).join(broadcast_if_small(dim), "station_id")
+    paired = readings_in_range(readings, start, end).join(dim, "station_id")
     return (
         paired.groupBy("country", F.to_date("date").alias("date"))
         .agg(

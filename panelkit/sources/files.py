@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 # Standard CSV quoting: fields with commas, quotes or line breaks are quoted
 # and inner quotes doubled. Spark's default escape character is a backslash,
 # which misreads doubled quotes, so the escape is set to the quote itself.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "encoding": "UTF-8"}
+CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None,
@@ -23,10 +24,11 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
     text). With ``columns`` and no schema, headerless files get those names,
     all strings. With neither, names come from the header and every column
     is a string, unless ``infer`` asks for a sampling pass that guesses types.
-    An empty unquoted field reads as NULL. ``multiline`` allows line breaks
+    An empty field reads as NULL, a quoted empty one as empty text. ``multiline`` allows line breaks
     inside quoted fields, at the cost of reading each file in one task.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("header", str(header).lower())
+    reader = reader.option("nullValue", "\0")  # stands for empty fields while Spark parses, apart from quoted ones
     if multiline:
         reader = reader.option("multiLine", "true")
     if timestamp_format:
@@ -68,26 +70,26 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 
 def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: T.StructType, header: bool = True,
-                   timestamp_format: str | None = None) -> DataFrame:
+                   timestamp_format: str | None = None, multiline: bool = False) -> DataFrame:
     """Convert CSV to Parquet unless the target exists; return the target's rows.
 
     ``ignore`` mode leaves an existing target untouched, so the conversion is
     safe to repeat.
     """
-    read_csv(spark, src, schema=schema, header=header, timestamp_format=timestamp_format).write.mode(
+    read_csv(spark, src, schema=schema, header=header, timestamp_format=timestamp_format, multiline=multiline).write.mode(
         "ignore").parquet(dst)
     return spark.read.schema(schema).parquet(dst)
 
 
 def load_table(spark: SparkSession, name: str, path: str, schema: T.StructType, header: bool = True,
-               location: str | None = None) -> DataFrame:
+               location: str | None = None, multiline: bool = False) -> DataFrame:
     """Drop, create and load a typed catalog table from a CSV file, leaving the file in place.
 
     ``location`` stores the table's files at a chosen path instead of the
     warehouse folder. Loading twice gives the same rows, not twice as many.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    w = read_csv(spark, path, schema=schema, header=header).write.mode("overwrite").format("parquet")
+    w = read_csv(spark, path, schema=schema, header=header, multiline=multiline).write.mode("overwrite").format("parquet")
     if location:
         w = w.option("path", location)
     w.saveAsTable(name)

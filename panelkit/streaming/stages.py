@@ -85,7 +85,7 @@ def stream_country_weather(spark: SparkSession, source: str, stations: DataFrame
     """
     readings = we.readings_in_range(read_stream(spark, source, WEATHER_READINGS), start, end)
     dim = stations.where(F.col("country").isNotNull()).select("station_id", "country")
-    daily = readings.join(F.broadcast(dim), "station_id").groupBy("country", F.to_date("date").alias("date")).agg(
+    daily = readings.join(dim, "station_id").groupBy("country", F.to_date("date").alias("date")).agg(
         F.avg("avg_temp_c").alias("temperature_c"), F.avg("precipitation_mm").alias("precipitation_mm"),
         F.count("avg_temp_c").alias("n_temp"),
     )
@@ -142,9 +142,9 @@ def stream_late_chart_days(spark: SparkSession, source: str, checkpoint: str, ta
     """
     rows = ch.charts_fmt(read_stream(spark, source, CHART_ENTRIES))
     timed = rows.withColumn("day_start", F.col("date").cast("timestamp")).withWatermark("day_start", lateness)
-    totals = timed.groupBy(F.window("day_start", "1 day").alias("w"), "region").agg(
+    totals = timed.groupBy("day_start", "region").agg(
         F.sum("streams").cast("bigint").alias("streams"), F.count(F.lit(1)).alias("rows"))
-    out = totals.select("region", F.to_date(F.col("w.start")).alias("date"), "streams", "rows")
+    out = totals.select("region", F.to_date("day_start").alias("date"), "streams", "rows")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(spark, table_root, batch, ["region", "date"], LATE_DAYS_SCHEMA)
