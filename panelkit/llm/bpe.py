@@ -240,7 +240,7 @@ def encode_documents(docs: DataFrame, rank_lines: bytes, id_column: str = "doc_i
         return {"doc_id": rows.column("doc_id"), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "ids": pa.array(ids, pa.binary()), "ends": pa.array(ends, pa.binary())}
 
     kind = dict(docs.dtypes)[id_column]
-    return map_chunks(pick(docs, doc_id=id_column, text=text_column), f"doc_id {kind}, n_tokens long, ids binary, ends binary", work)
+    return map_chunks(pick(docs, doc_id=id_column, text=text_column), f"doc_id {kind}, n_tokens long, ids binary, ends binary", work, after=lambda: codec(rank_lines).pieces.clear())
 
 
 def decode_documents(encoded: DataFrame, rank_lines: bytes) -> DataFrame:

@@ -18,17 +18,19 @@ def pick(df: DataFrame, **columns: str | Column) -> DataFrame:
     return df.select(*[(F.col(f"`{c}`") if isinstance(c, str) else c).alias(name) for name, c in columns.items()])
 
 
-def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str, after: Callable[[], None] | None = None) -> DataFrame:
     """``df.mapInArrow(task, schema)`` in small batches, giving Arrow's free memory back after each task.
 
     Python workers live on for later tasks and stages, and would add up what each of them holds.
-    The session's limit on the size of Arrow batches stays lowered to BATCH_BYTES: several copies
+    ``after`` runs at a task's end, to empty caches of its own. The session's limit on the size of Arrow batches stays lowered to BATCH_BYTES: several copies
     of a batch exist at a time, on both sides, and texts are long.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from task(batches)
+        if after is not None:
+            after()
         pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
@@ -48,7 +50,7 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text", chars: int = CHUNK_
         yield start, texts
 
 
-def map_chunks(df: DataFrame, schema: str, work: Callable[[pa.RecordBatch, list[str]], dict], column: str = "text") -> DataFrame:
+def map_chunks(df: DataFrame, schema: str, work: Callable[[pa.RecordBatch, list[str]], dict], column: str = "text", after: Callable[[], None] | None = None) -> DataFrame:
     """Run ``work(rows, texts)`` over slices of bounded text size; it returns the columns of ``schema`` in order."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,4 +59,4 @@ def map_chunks(df: DataFrame, schema: str, work: Callable[[pa.RecordBatch, list[
                 out = work(batch.slice(start, len(texts)), texts)
                 yield pa.RecordBatch.from_arrays([a if isinstance(a, pa.Array) else pa.array(a) for a in out.values()], names=[*out])
 
-    return map_batches(df, task, schema)
+    return map_batches(df, task, schema, after)

@@ -12,7 +12,6 @@ posterior labels, and alone scores the corpus.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,8 +45,8 @@ def signals(word: str) -> list[str]:
     return [word + ".", *(word[:n] for n in STARTS if len(word) > n)]
 
 
-def signals_of(words: Iterable[str]) -> set[str]:
-    return {s for w in words for s in signals(w)}
+def signals_in(text: str | None) -> set[str]:
+    return {s for w in set(WORD.findall((text or "").lower())) for s in signals(w)}
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -111,10 +110,6 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Scorer
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     sample = pick(docs, doc_id="doc_id", text="text").join(F.broadcast(known), "doc_id").select((F.col("toxic") > 0).alias("toxic"), "text")
 
-    def work(batch: pa.RecordBatch, texts: list[str]) -> dict:
-        return {"toxic": batch.column("toxic"), "words": pa.array([sorted(set(WORD.findall(t.lower()))) for t in texts], pa.list_(pa.string()))}
-
-    words = map_chunks(sample, "toxic boolean, words array<string>", work)
     total = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(total) < 2:
         return None
@@ -122,12 +117,12 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Scorer
     def tally(batches):
         for batch in batches:
             count: dict[str, list[int]] = {}
-            for toxic, words in zip(batch.column("toxic").to_pylist(), batch.column("words"), strict=True):
-                for s in signals_of(words.as_py()):
+            for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text"), strict=True):
+                for s in signals_in(text.as_py()):
                     count.setdefault(s, [0, 0])[toxic] += 1
             yield pa.RecordBatch.from_arrays([pa.array([*count], pa.string()), pa.array([c[1] for c in count.values()], pa.int64()), pa.array([c[0] for c in count.values()], pa.int64())], names=["signal", "toxic", "clean"])
 
-    counts = map_batches(words, tally, "signal string, toxic long, clean long").groupBy("signal").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = map_batches(sample, tally, "signal string, toxic long, clean long").groupBy("signal").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     on_toxic, on_clean = (F.col("toxic") + 0.5) / (total[True] + 1), (F.col("clean") + 0.5) / (total[False] + 1)
     strength = F.log(on_toxic / on_clean) * F.sqrt("toxic")
     best = counts.where((F.col("toxic") >= MIN_TOXIC) & (on_toxic > 1.5 * on_clean)).orderBy(strength.desc(), "signal").limit(MAX_SIGNALS)
@@ -138,10 +133,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Scorer
 
     def hits(batches):
         for batch in batches:
-            out = [np.array(sorted(place[s] for s in signals_of(w.as_py()) if s in place), "<u2").tobytes() for w in batch.column("words")]
+            out = [np.array(sorted(place[s] for s in signals_in(t.as_py()) if s in place), "<u2").tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(out, pa.binary())], names=["toxic", "signals"])
 
-    got = sorted((bytes(r.signals), r.toxic) for r in map_batches(words, hits, "toxic boolean, signals binary").collect())
+    got = sorted((bytes(r.signals), r.toxic) for r in map_batches(sample, hits, "toxic boolean, signals binary").collect())
     return fit([np.frombuffer(x, "<u2") for x, _ in got], np.array([y for _, y in got]), chosen)
 
 
