@@ -41,6 +41,15 @@ def test_article_text_without_what_surrounds_it(spark):
     assert got == [(1, "Head & tail\nFirst bold text.\nSecond <one>."), (2, ""), (3, ""), (3, "plain words")]
 
 
+def test_article_in_several_parts_is_whole():
+    long, menu = "one two three " * 30, "".join(f"<li><a href='/{i}'>Menu {i}</a></li>" for i in range(5))
+    sections = f"<div><ul>{menu}</ul></div><div><section><h2>A</h2><p>{long}</p></section><section><h2>B</h2><p>Short</p></section></div>"
+    cells = f"<table><tr><td>A</td></tr><tr><td>{long}</td></tr><tr><td>B</td></tr><tr><td>Short</td></tr></table>"
+    advert = f"<div><h2>A</h2><p>{long}</p><div class='ad'>Buy</div><h2>B</h2><p>Short</p></div>"
+    for page in (sections, cells, advert, advert[5:-6]):
+        assert line_blocks.extract_text(f"<body>{page}</body>") == f"A\n{long.strip()}\nB\nShort"
+
+
 def test_quality_counts(spark):
     text = "\n".join(["one two three four", "one two three four", " ", "five # six | seven"] + [f"w{i}" for i in range(50)])
     rows = {r.doc_id: r for r in line_crf.judge_quality(documents(spark, [text, None, "a b c " * 40]), None).collect()}
