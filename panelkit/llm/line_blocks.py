@@ -1,11 +1,11 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that every block of text becomes a line. Menus, forms and the like
-are left out and leave a gap of empty lines. Article and main elements are taken whole; without them,
-the lengths of text are summed over sliding windows of lines. Where the sum surges from
+are left out and leave a gap of empty lines, as do the edges of article and main elements.
+The lengths of text are summed over sliding windows of lines. Where the sum surges from
 nothing a region of text begins, and where it dives back to nothing the region ends. The
-heaviest region shows where the article is; regions in the same container, and others as
-dense, belong to it as well.
+heaviest region shows where the article is, text in article and main elements weighing
+double; regions in the same container, and others as dense, belong to it as well.
 """
 
 from __future__ import annotations
@@ -158,8 +158,6 @@ def extract_text(page: str) -> str:
     shown = [line for line in parsed.lines if not hidden[line.element]]
     if not shown:
         return ""
-    if any(mains[line.element] for line in shown):  # the page names its main part
-        return "\n".join(line.text for line in shown if mains[line.element])
 
     # Cells outside article and main elements that hold little but links are menus, and weigh nothing.
     cells = parsed.inherited([0] + [i if t in CELL_TAGS else None for i, t in enumerate(parsed.tags)][1:])

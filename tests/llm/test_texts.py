@@ -50,6 +50,13 @@ def test_article_in_several_parts_is_whole():
         assert line_blocks.extract_text(f"<body>{page}</body>") == f"A\n{long.strip()}\nB\nShort"
 
 
+def test_teaser_in_an_article_element_does_not_replace_the_article():
+    long = "one two three " * 30
+    teaser = "<article><h3>Next</h3><p>Read more</p></article>"
+    assert line_blocks.extract_text(f"<body><div><h1>A</h1><p>{long}</p></div>{teaser}</body>") == f"A\n{long.strip()}"
+    assert line_blocks.extract_text(f"<body><div>Imprint</div><main><h1>A</h1><article><p>{long}</p></article></main></body>") == f"A\n{long.strip()}"
+
+
 def test_quality_counts(spark):
     text = "\n".join(["one two three four", "one two three four", " ", "five # six | seven"] + [f"w{i}" for i in range(50)])
     rows = {r.doc_id: r for r in line_crf.judge_quality(documents(spark, [text, None, "a b c " * 40]), None).collect()}
