@@ -35,10 +35,15 @@ CELL_TAGS = BOX_TAGS | {"section", "td"}
 ENDED = {"li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}, "td": {"p", "td", "th"}, "th": {"p", "td", "th"}, "tr": {"p", "td", "th", "tr"}}
 ENDED |= dict.fromkeys(("tbody", "thead", "tfoot"), {"p", "td", "th", "tr", "tbody", "thead", "tfoot"})
 OPEN_ENDED = frozenset(ENDED) | {"p"}  # their end tags may be missing
-NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Words in the class, id or role of an element that is not part of the article.
 ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner banners breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
 disqus footer login menu modal nav navbar navigation newsletter notice notices overlay pagination popup promo promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Words that may stand beside those in a name, as in site-footer; others change its sense, as in no-sidebar.
+BESIDE_NAMES = frozenset("area bar block bottom box buttons container content inner left links list main page primary right secondary section site top wrap wrapper".split())
+# Left out even where they hold more text than the article.
+NEVER_MAIN = frozenset("nav footer aside button select menu dialog".split())
+REMARKS = frozenset("comment comments disqus related replies respond".split())
 
 
 class Line(NamedTuple):
@@ -131,8 +136,33 @@ class Page:
         return out
 
     def hidden(self) -> list[bool]:
-        """Whether each element lies in one that is left out."""
-        return self.inherited([a or None for a in self.asides])
+        """Whether each element lies in one that is left out. What holds most of the page's text is not."""
+        asides, n = self.asides, len(self.tags)
+        if True not in asides:
+            return asides
+        weight, blocks, holds_main = [0] * n, [0] * n, [t == "main" for t in self.tags]
+        for line in self.lines:
+            factor = MAIN_WEIGHT if self.mains[line.element] else 1
+            weight[line.element] += line.plain * factor
+            blocks[line.element] += factor
+        for i in range(n - 1, 0, -1):
+            holds_main[self.parents[i]] |= holds_main[i]
+            if not asides[i]:
+                weight[self.parents[i]] += weight[i]
+                blocks[self.parents[i]] += blocks[i]
+        asides = [a and not m for a, m in zip(asides, holds_main, strict=True)]
+        remarks = [a and not REMARKS.isdisjoint(_words(x)) for a, x in zip(asides, self.attributes, strict=True)]
+        # A single block beside other text is an advert or a note, however long.
+        heavy = [i for i in range(n) if asides[i] and self.tags[i] not in NEVER_MAIN and weight[i] > weight[0] and (weight[0] == 0 or blocks[i] > 1 and not remarks[i])]
+        i = max(heavy, key=lambda i: (not remarks[i], weight[i]), default=0)
+        while i:
+            asides[i] = False
+            i = self.parents[i]
+        return self.inherited([a or None for a in asides])
+
+
+def _words(attributes: str) -> list[str]:
+    return re.findall(r"[a-z]+", attributes.lower())
 
 
 def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
@@ -140,7 +170,13 @@ def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
         return True
     if tag in ("html", "body") or tag in MAIN_TAGS or not attributes:
         return False
-    return any(not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", "".join(m).lower())) for m in NAMED.findall(attributes))
+    for kind, *values in NAMED.findall(attributes):
+        value = "".join(values)
+        for name in [value] if kind.lower() == "aria-label" else value.split():
+            words = set(_words(name))
+            if words & ASIDE_NAMES and words <= ASIDE_NAMES | BESIDE_NAMES:
+                return True
+    return False
 
 
 def _regions(sizes: np.ndarray) -> list[tuple[int, int, int]]:

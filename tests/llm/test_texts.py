@@ -57,6 +57,15 @@ def test_teaser_in_an_article_element_does_not_replace_the_article():
     assert line_blocks.extract_text(f"<body><div>Imprint</div><main><h1>A</h1><article><p>{long}</p></article></main></body>") == f"A\n{long.strip()}"
 
 
+def test_elements_around_the_article_are_not_left_out():
+    text = "<h1>A</h1><p>First</p><p>Second</p>"
+    for name in ("page no-sidebar", "post comments-open", "content has-sidebar", "widget"):
+        assert line_blocks.extract_text(f"<body><nav>Menu</nav><div class='{name}'>{text}</div><div class='site-footer'>(c)</div></body>") == "A\nFirst\nSecond"
+    assert line_blocks.extract_text(f"<body><form><nav>Menu</nav>{text}<button>Go</button></form></body>") == "A\nFirst\nSecond"
+    assert line_blocks.extract_text(f"<body><div><p class='notice'>Note{text}</div></body>") == "A\nFirst\nSecond"
+    assert line_blocks.extract_text(f"<body><div>{text}</div><div id='comments'>{text * 5}</div></body>") == "A\nFirst\nSecond"
+
+
 def test_quality_counts(spark):
     text = "\n".join(["one two three four", "one two three four", " ", "five # six | seven"] + [f"w{i}" for i in range(50)])
     rows = {r.doc_id: r for r in line_crf.judge_quality(documents(spark, [text, None, "a b c " * 40]), None).collect()}
