@@ -67,17 +67,29 @@ def word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Start and 64-bit hash of every word of ``raw``; it ends with a blank."""
     codes, up, down = _powers()
     starts, hashes, at = [], [], 0
+    begun = None  # start and sum of a word that goes on in the next piece
     while at < len(raw):
         stop = len(raw)
-        if stop - at > PIECE:  # cut behind a blank; a longer word is cut as it is
+        within = False
+        if stop - at > PIECE:  # cut behind a blank, or within a longer word
             blanks = np.flatnonzero(BLANK[np.frombuffer(raw, np.uint8, PIECE, at)])
-            stop = at + (int(blanks[-1]) + 1 if len(blanks) else PIECE)
+            within = not len(blanks)
+            stop = at + (PIECE if within else int(blanks[-1]) + 1)
         letters = np.frombuffer(raw, np.uint8, stop - at, at)
         inside = np.concatenate(([False], ~BLANK[letters], [False]))
         first, last = np.flatnonzero(~inside[:-1] & inside[1:]), np.flatnonzero(inside[:-1] & ~inside[1:])
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes[letters] * up[: len(letters)])))
-        hashes.append(_mixed((total[last] - total[first]) * down[first]))
-        starts.append(first + at)
+        sums, first = (total[last] - total[first]) * down[first], first + at
+        if begun:
+            start, total = begun
+            if len(first) and first[0] == at:
+                total = total + sums[:1] * np.uint64(pow(MULTIPLIER, at - start, 1 << 64))
+                sums, first = sums[1:], first[1:]
+            sums, first = np.append(total, sums), np.append(start, first)
+        begun = (int(first[0]), sums[:1]) if within else None
+        if not within:
+            hashes.append(_mixed(sums))
+            starts.append(first)
         at = stop
     return np.concatenate(starts), np.concatenate(hashes)
 

@@ -46,6 +46,15 @@ def test_near_duplicates_equal_brute_force(spark, tmp_dir, monkeypatch, block, c
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == components(texts)
 
 
+def test_words_longer_than_a_piece_stay_whole(monkeypatch):
+    raws = [b"one " + b"x" * 23 + b" two three\n", b"x" * 8 + b" y\n", b"x" * 16 + b"\n", b" a bb ccc  ddddddddd \n"]
+    whole = [[a.tolist() for a in ngram_join.word_hashes(raw)] for raw in raws]
+    assert [len(starts) for starts, _ in whole] == [4, 2, 1, 4]
+    for size in (1, 7, 8):
+        monkeypatch.setattr(ngram_join, "PIECE", size)
+        assert [[a.tolist() for a in ngram_join.word_hashes(raw)] for raw in raws] == whole
+
+
 def test_near_duplicates_of_an_empty_table(spark, tmp_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.link_documents(spark, docs, tmp_dir).count() == 0
