@@ -24,7 +24,15 @@ from panelkit.llm.frames import map_chunks, pick
 WINDOW = 3  # lines
 DENSE = 250  # characters in a window, from which a region outside the article's container is prose and not a teaser
 MAIN_WEIGHT = 2  # of text in article and main elements
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9-]*)((?:\s+|/|"[^"]*"|'[^']*'|[^'">\s/]+)*)>|<[!?][^>]*>""", re.I | re.S)
+# Possessive groups keep a scan linear, also where the page ends inside a tag. Quotes count only at the start of a value;
+# one that is never closed ends with the tag, or with a page that is cut there.
+TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    |<(script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</\1\s*+>|\Z)
+    |<(/?)([a-z][a-z0-9-]*+)((?:[\s/]++|=\s*+(?:"[^"]*+"|'[^']*+'|["'](?:[^<]*+\Z|[^>]*+)|[^\s>]*+)|[^\s/>=]++)*+)(?:>|\Z)
+    |<[!?][^>]*+(?:>|\Z)|</?\Z""",
+    re.I | re.S | re.X,
+)
 ASIDE_TAGS = frozenset("nav footer aside form button select menu dialog".split())
 BLOCK_TAGS = frozenset("address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -39,8 +47,8 @@ NAMED = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'
 # Words in the class, id or role of an element that is not part of the article.
 ASIDE_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner banners breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
 disqus footer login menu modal nav navbar navigation newsletter notice notices overlay pagination popup promo promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
-# Words that may stand beside those in a name, as in site-footer; others change its sense, as in no-sidebar.
-BESIDE_NAMES = frozenset("area bar block bottom box buttons container content inner left links list main page primary right secondary section site top wrap wrapper".split())
+# Words beside those that change their sense, as in no-sidebar, comments-open or ad-free.
+OTHER_SENSE = frozenset("count closed disabled enabled free has have hide layout less no non not off on open opened template with without".split())
 # Left out even where they hold more text than the article.
 NEVER_MAIN = frozenset("nav footer aside button select menu dialog".split())
 REMARKS = frozenset("comment comments disqus related replies respond".split())
@@ -124,7 +132,7 @@ class Page:
                 self.tags.append(tag)
                 self.attributes.append(m[4].strip())
                 self.asides.append(aside)
-        take(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", page[at:]))  # a tag that the page's end cuts off
+        take(page[at:])
         close()
         end(1, False)
 
@@ -174,7 +182,7 @@ def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
         value = "".join(values)
         for name in [value] if kind.lower() == "aria-label" else value.split():
             words = set(_words(name))
-            if words & ASIDE_NAMES and words <= ASIDE_NAMES | BESIDE_NAMES:
+            if words & ASIDE_NAMES and not words & OTHER_SENSE:
                 return True
     return False
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -66,6 +67,29 @@ def test_elements_around_the_article_are_not_left_out():
     assert line_blocks.extract_text(f"<body><div>{text}</div><div id='comments'>{text * 5}</div></body>") == "A\nFirst\nSecond"
 
 
+def test_a_page_cut_at_any_place_is_read_up_to_there():
+    page = """<body><nav class="menu">Menu</nav><article><p title=it's>Don't stop</p><img class="x" data-srcset='a > b' alt="c"/><p>Last</p></article><!-- end --></body>"""
+    whole = line_blocks.extract_text(page)
+    assert whole == "Don't stop\nLast"
+    for end in range(len(page)):
+        text = line_blocks.extract_text(page[:end])
+        assert whole.startswith(text) or text in ("Menu"[: len(text)], "<", "Don't stop\n<"), page[:end]
+
+
+def test_time_grows_with_the_page_for_any_tags():
+    for piece in ("<p a b c ", "<img x='", '<a b = "', "<", "</", "<div class=' ", "<!-", "= ' \" "):
+        start = time.process_time()
+        line_blocks.extract_text("<p>" + piece * 50_000)
+        assert time.process_time() - start < 5, piece
+
+
+@pytest.mark.parametrize("name", ["user-comments", "ad-slot", "newsletter-form", "comment-list-wide", "article-share-tools", "js-cookie-layer"])
+def test_remarks_adverts_and_forms_of_any_name_are_left_out(name):
+    text = "<p>A sentence of the article that goes on for a while.</p>"
+    page = f"<body><div>{text * 3}<div class='{name}'><p>Not the article</p><p>Nor this</p></div>{text}</div></body>"
+    assert line_blocks.extract_text(page).split("\n") == [text[3:-4]] * 4
+
+
 def test_quality_counts(spark):
     text = "\n".join(["one two three four", "one two three four", " ", "five # six | seven"] + [f"w{i}" for i in range(50)])
     rows = {r.doc_id: r for r in line_crf.judge_quality(documents(spark, [text, None, "a b c " * 40]), None).collect()}
