@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import bpe, chat_format, fair_mix, license_index, line_blocks, line_crf, ngram_join, threshold_topk, url_filter, weak_toxicity
+from panelkit.llm import bpe, chat_format, fair_mix, license_index, line_blocks, line_crf, merkle, ngram_join, threshold_topk, url_filter, weak_toxicity
 from panelkit.session import new_work_dir
 from panelkit.sources.tables import table_path
 
@@ -83,3 +83,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     scored = weak_toxicity.score_toxicity(docs, weak_toxicity.train(docs, read(spark, data_dir, "labels")))
     return scored.select("doc_id", weak_toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle manifest of the documents, and how a copy that lost line ends in half of them fares against it.
+
+    ``verified`` tells whether a document's copy still leads to the manifest's root.
+    """
+    docs = read(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaf = merkle.leaf_digest(*fields, "text")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    received = F.when(changed, merkle.leaf_digest(*fields, F.replace("text", F.lit("\n"), F.lit("")))).otherwise(leaf)
+    manifest = merkle.build_manifest(spark, docs, new_work_dir(spark, "manifest"), leaf, received=received)
+    checked = manifest.withColumn("folded_root", merkle.fold(F.col("received"), F.col("proof")))
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings("proof"), 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
