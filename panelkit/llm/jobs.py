@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import bpe, chat_format, fair_mix, license_index, line_blocks, line_crf, merkle, ngram_join, threshold_topk, url_filter, weak_toxicity
+from panelkit.llm import bpe, chat_format, dual_tree, fair_mix, license_index, line_blocks, line_crf, merkle, ngram_join, threshold_topk, url_filter, weak_toxicity
 from panelkit.session import new_work_dir
 from panelkit.sources.tables import table_path
 
@@ -98,3 +98,8 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = merkle.build_manifest(spark, docs, new_work_dir(spark, "manifest"), leaf, received=received)
     checked = manifest.withColumn("folded_root", merkle.fold(F.col("received"), F.col("proof")))
     return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings("proof"), 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return dual_tree.search_documents(spark, read(spark, data_dir, "benchmark"), read(spark, data_dir, "documents"), 10, new_work_dir(spark, "benchmark-matches"))
