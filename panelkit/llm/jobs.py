@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import bpe, chat_format, dual_tree, fair_mix, license_index, line_blocks, line_crf, merkle, ngram_join, threshold_topk, url_filter, weak_toxicity
+from panelkit.llm import bpe, chat_format, context_tree, dual_tree, fair_mix, license_index, line_blocks, line_crf, merkle, ngram_join, threshold_topk, url_filter, weak_toxicity
 from panelkit.session import new_work_dir
 from panelkit.sources.tables import table_path
 
@@ -103,3 +103,10 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best by their words."""
     return dual_tree.search_documents(spark, read(spark, data_dir, "benchmark"), read(spark, data_dir, "documents"), 10, new_work_dir(spark, "benchmark-matches"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document's text is by the words and by the bytes of six sevenths of them, and whether it is one of the others."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = context_tree.score_documents(spark, read(spark, data_dir, "documents"), ~held_out, new_work_dir(spark, "likelihoods"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
