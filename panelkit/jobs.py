@@ -401,6 +401,15 @@ def manifest_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("file_name", "digest", F.col("recorded_at").cast("timestamp").alias("recorded_at"))
 
 
+def landing_charts_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load the chart rows of all new or changed landing files into one typed table; tell what became of each file.
+
+    ``store`` is the folder that keeps the table between runs, by default a new one.
+    """
+    store = store or new_work_dir(spark, "landing-charts")
+    return ig.loaded_totals(spark, ig.load_changed(spark, read_table(spark, data_dir, "landing_files"), store), store)
+
+
 # Files, tables and named stages.
 
 def charts_fmt_export(spark: SparkSession, data_dir: str) -> DataFrame:

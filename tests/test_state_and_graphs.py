@@ -12,7 +12,7 @@ from panelkit import jobs
 from panelkit.plans import components as co
 from panelkit.plans import ingest as ig
 from panelkit.plans import lookups as lk
-from panelkit.schemas import LANDING_FILES, TRACK_LOOKUPS
+from panelkit.schemas import LANDING_FILES, LOAD_MANIFEST, TRACK_LOOKUPS
 
 
 def test_components_match_brute_force(spark, tmp_dir):
@@ -77,22 +77,61 @@ def test_pending_reasons(spark):
     assert got == {"a": "not_found", "b": "empty", "c": "failed", "e": "never_requested"}
 
 
-def test_ingest_second_run_skips_and_missing_target_reloads(spark, tmp_dir):
-    header = "title,rank,date,artist,url,region,chart,trend,streams\n"
-    body = header + '"a ""b"", c",1,2017-01-01,"X, Y",https://x/track/1,R,top200,NEW_ENTRY,5\n'
-    files = [("one.csv", dt.datetime(2022, 1, 1), bytearray(body.encode())),
-             ("empty.csv", dt.datetime(2022, 1, 1), bytearray())]
-    landing = spark.createDataFrame(files, LANDING_FILES)
-    store = os.path.join(tmp_dir, "store")
-    first, _ = ig.ingest_changed(spark, landing, store)
-    assert {r.file_name: r.action for r in first.collect()} == {"one.csv": "load", "empty.csv": "load"}
-    loaded = spark.read.parquet(ig.target_path(store, "one.csv")).collect()
-    assert loaded[0].title == 'a "b", c' and loaded[0].artist == "X, Y" and loaded[0].streams == 5
-    second, audit = ig.ingest_changed(spark, landing, store)
-    assert {r.action for r in second.collect()} == {"skip"}
-    assert {r.outcome for r in audit.collect()} == {"skip"}
+HEADER = "title,rank,date,artist,url,region,chart,trend,streams"
+RECORD = '"a ""b"", c",1,2017-01-01,"X, Y",https://x/track/1,R,top200,NEW_ENTRY,5'
+
+
+def _landing(spark, files):
+    return spark.createDataFrame([(n, dt.datetime(2022, 1, 1), bytearray(c)) for n, c in files.items()], LANDING_FILES)
+
+
+def test_landing_files_load_with_reasons_for_those_that_fail(spark, tmp_dir):
+    # Made-up files, most of them broken on purpose.
+    files = {
+        "breaks.csv": f'{HEADER}\r\n\r\n"two\r\nlines",,2017-01-02,,u,R,c,t,\r\n{RECORD}\r\n{RECORD}'.encode(),
+        "header only.csv": HEADER.encode(),
+        "empty": b"", "blank": b"\n\n", "other": b"title,rank\n1,2\n", "bom": b"\xef\xbb\xbf" + HEADER.encode(),
+        "open quote": f'{HEADER}\n{RECORD}\n"a,1'.encode(), "short": f"{HEADER}\n{RECORD}\n1,2\n".encode(),
+        "text rank": f"{HEADER}\nt,x,2017-01-01,a,u,R,c,t,5".encode(), "large rank": f"{HEADER}\nt,{2**31},2017-01-01,a,u,R,c,t,5".encode(),
+        "no day": f"{HEADER}\nt,1,2017-02-30,a,u,R,c,t,5".encode(), "fraction": f"{HEADER}\nt,1,2017-02-03,a,u,R,c,t,5.0".encode(),
+        "latin": f"{HEADER}\n".encode() + "é,1,2017-01-01,a,u,R,c,t,5".encode("latin-1"),
+    }
+    got = {r.file_name: (r.outcome, r.reason, r.rows, r.streams)
+           for r in ig.loaded_totals(spark, ig.load_changed(spark, _landing(spark, files), tmp_dir), tmp_dir).collect()}
+    assert got.pop("breaks.csv") == ("loaded", None, 3, 10) and got.pop("header only.csv") == ("loaded", None, 0, 0)
+    assert got.pop("empty") == ("failed", "empty", 0, 0)
+    assert all(got.pop(n) == ("failed", "bad_header", 0, 0) for n in ("blank", "other", "bom"))
+    assert len(got) == 7 and set(got.values()) == {("failed", "bad_row", 0, 0)}
+    rows = sorted(ig.read_loaded(spark, tmp_dir).collect(), key=lambda r: r.title)
+    assert (rows[0].title, rows[0].artist, rows[0].date, rows[0].rank) == ('a "b", c', "X, Y", dt.date(2017, 1, 1), 1)
+    assert (rows[2].title, rows[2].artist, rows[2].rank, rows[2].streams) == ("two\r\nlines", None, None, None)
+
+
+def test_later_runs_load_only_what_changed(spark, tmp_dir):
+    def run(files):
+        audit = ig.load_changed(spark, _landing(spark, files), tmp_dir)
+        return {r.file_name: (r.outcome, r.reason, r.rows) for r in ig.loaded_totals(spark, audit, tmp_dir).collect()}
+
+    good = f"{HEADER}\n{RECORD}\n".encode()
+    files = {"a": good, "b": good, "c": b"", **{f"n{i}": good for i in range(300)}}
+    assert set(run(files).values()) == {("loaded", None, 1), ("failed", "empty", 0)}
+    assert run(files)["a"] == ("unchanged", None, 1) and ig.read_loaded(spark, tmp_dir).count() == 302
+    files |= {"a": good + RECORD.encode(), "b": b"broken", "c": good}
+    changed = run(files)
+    assert (changed["a"], changed["b"], changed["c"], changed["n7"]) == (("loaded", None, 2), ("failed", "bad_header", 1), ("loaded", None, 1), ("unchanged", None, 1))
+    assert run(files)["b"] == ("failed", "bad_header", 1)
+    audit = ig.read_audit(spark, tmp_dir)
+    assert audit.select("run_id").distinct().count() == 4 and audit.count() == 4 * 303
+
+
+def test_a_recorded_file_whose_copy_is_missing_loads_again(spark, tmp_dir):
+    landing = _landing(spark, {"one.csv": f"{HEADER}\n{RECORD}".encode(), "empty.csv": b""})
     digests = {r.file_name: r.digest for r in ig.file_digests(landing).collect()}
     assert digests["empty.csv"] == hashlib.sha256(b"").hexdigest()
+    ig.seed_manifest(spark.createDataFrame([(n, d, dt.datetime(2022, 1, 1)) for n, d in digests.items()], LOAD_MANIFEST), tmp_dir)
+    for actions in ({"load"}, {"skip"}):
+        audit = ig.load_changed(spark, landing, tmp_dir, empty_fails=False).collect()
+        assert {r.action for r in audit} == actions and {r.reason for r in audit} == {None}
 
 
 def test_approx_sketches_stay_within_bounds(spark, sf001):
