@@ -374,17 +374,17 @@ def pending_artist_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
                               lk.artist_reply_genres)
 
 
-def track_artist_cache_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-track artist cache after merging every stored track reply."""
+def track_artist_cache_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The per-track artist cache after merging every stored track reply; ``store`` keeps it between runs."""
     cache = lk.merge_into_cache(spark, read_table(spark, data_dir, "track_lookups"),
-                                new_work_dir(spark, "track-cache"), "track_id")
+                                store or new_work_dir(spark, "track-cache"), "track_id")
     return cache.select("track_id", "artist_ids", F.col("fetched_at").cast("timestamp").alias("fetched_at"))
 
 
-def artist_genre_cache_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-artist genre cache after merging every stored artist reply."""
+def artist_genre_cache_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The per-artist genre cache after merging every stored artist reply; ``store`` keeps it between runs."""
     cache = lk.merge_into_cache(spark, read_table(spark, data_dir, "artist_lookups"),
-                                new_work_dir(spark, "artist-cache"), "artist_id")
+                                store or new_work_dir(spark, "artist-cache"), "artist_id")
     return cache.select("artist_id", "genres", F.col("fetched_at").cast("timestamp").alias("fetched_at"))
 
 

@@ -1,44 +1,46 @@
 """Incremental refresh of the daily totals and of the panel as new chart rows arrive.
 
-Stored tables are partitioned by calendar month (daily totals) or by country
-and year (panel). A merge recomputes only the partitions the new rows touch
-and replaces just those, with dynamic partition overwrite; the recomputed rows
-are staged first, because a table cannot be overwritten while it is read.
+Stored tables are in parts by calendar month (daily totals) or by country and year (panel). A merge
+recomputes and replaces only the parts the new rows touch, and is recorded under its batch's name,
+so that a batch that comes again doesn't count twice.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelkit import config
-from panelkit.functions.columns import calendar_month, scaled_ratio
+from panelkit.functions.columns import scaled_ratio
+from panelkit.operators.joins import resplit
 from panelkit.plans import catalog as cat
 from panelkit.plans import charts as ch
 from panelkit.plans import panel as pn
-from panelkit.sources.state import path_exists
+from panelkit.sources.state import PartTable
 
 GENRE_COLUMNS = list(config.GENRE_COLUMNS)
 
 
-def _replace_partitions(spark: SparkSession, rows: DataFrame, store: str, partition_by: list[str]) -> None:
-    staging = os.path.join(os.path.dirname(store.rstrip("/")), f"_staging-{uuid.uuid4().hex[:12]}")
-    rows.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(store))
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+def daily_table(spark: SparkSession, store: str, with_genres: bool) -> PartTable:
+    """The stored daily totals, with the genres' sums where the panel is kept as well."""
+    genres = ", has_genre boolean, " + ", ".join(f"{g} bigint" for g in GENRE_COLUMNS) if with_genres else ""
+    schema = T.StructType.fromDDL(f"region string, date date, streams bigint, n_streams bigint{genres}")
+    return PartTable(spark, store, schema, F.date_format("date", "yyyy-MM"))
+
+
+def panel_table(spark: SparkSession, store: str) -> PartTable:
+    """The stored panel. Names of countries may hold any character, so parts go by their digest."""
+    measures = ", ".join(f"`{c}` double" for c in pn.PANEL_COLUMNS[4:])
+    schema = T.StructType.fromDDL(f"country string, date date, daily_streams bigint, daily_popularity string, {measures}")
+    return PartTable(spark, store, schema, F.concat(F.year("date").cast("string"), F.lit("-"), F.md5("country")))
 
 
 def _batch_daily(fmt: DataFrame, weights: DataFrame | None) -> DataFrame:
     if weights is None:
         return fmt.groupBy("region", "date").agg(
             F.sum("streams").cast("bigint").alias("streams"), F.count("streams").alias("n_streams"))
-    joined = fmt.join(weights, "track_id", "left")
+    joined = fmt.join(resplit(weights, "track_id", "__listed"), "track_id", "left")
     return joined.groupBy("region", "date").agg(
         F.sum("streams").cast("bigint").alias("streams"), F.count("streams").alias("n_streams"),
         F.coalesce(F.max("__listed"), F.lit(False)).alias("has_genre"),
@@ -54,29 +56,21 @@ def _combine(parts: DataFrame, with_genres: bool) -> DataFrame:
 
 
 def merge_daily(spark: SparkSession, store: str, batch_charts: DataFrame, weights: DataFrame | None = None,
-                chart: str = config.DEFAULT_CHART) -> DataFrame:
+                chart: str = config.DEFAULT_CHART, batch: str | None = None) -> DataFrame:
     """Merge a batch of raw chart rows into stored daily totals; return the touched (region, date) keys.
 
-    Totals are additive: the stored rows of the months the batch touches are
-    summed with the batch's own totals, so late rows for old dates land on
-    their day, and each key stays unique. A day whose streams are all NULL
-    keeps a NULL total. With ``weights`` the per-genre sums are kept as well.
+    Totals are additive: stored totals and the batch's own are summed, so late rows for old dates
+    land on their day, and each key stays unique. A day whose streams are all NULL keeps a NULL
+    total. With ``weights`` the per-genre sums are kept as well. A named ``batch`` counts once.
     """
-    fresh = _batch_daily(ch.charts_fmt(batch_charts, chart), weights).withColumn("month", calendar_month("date"))
-    if path_exists(spark, store):
-        months = fresh.select("month").distinct()
-        old = spark.read.parquet(store).join(months, "month", "left_semi")
-        both = old.unionByName(fresh)
-    else:
-        both = fresh
-    merged = _combine(both.drop("month"), weights is not None).withColumn("month", calendar_month("date"))
-    _replace_partitions(spark, merged, store, ["month"])
+    fresh = _batch_daily(ch.charts_fmt(batch_charts, chart), weights)
+    daily_table(spark, store, weights is not None).merge(fresh, lambda stored, new: _combine(stored.unionByName(new), weights is not None), batch)
     return fresh.select("region", "date")
 
 
 def read_daily(spark: SparkSession, store: str) -> DataFrame:
     """The stored daily totals as (region, date, streams)."""
-    return spark.read.parquet(store).select("region", "date", "streams")
+    return daily_table(spark, store, False).read().select("region", "date", "streams")
 
 
 def refresh_panel(spark: SparkSession, daily_store: str, panel_store: str, touched: DataFrame,
@@ -87,19 +81,18 @@ def refresh_panel(spark: SparkSession, daily_store: str, panel_store: str, touch
     are read back; the other countries and years keep their stored rows.
     """
     years = touched.select("region", F.year("date").alias("year")).distinct()
-    totals = spark.read.parquet(daily_store).drop("month").withColumn("year", F.year("date")).join(
+    totals = daily_table(spark, daily_store, True).read().withColumn("year", F.year("date")).join(
         years, ["region", "year"], "left_semi").drop("n_streams")
     banded = ch.daily_with_popularity(totals)
     chart_days = banded.where("has_genre").select(
         "region", "date", "streams", "popularity", *[scaled_ratio(g, "streams").alias(g) for g in GENRE_COLUMNS])
-    rows = pn.country_daily_panel(chart_days, weather_daily, wdi_daily, sort=False).withColumn(
-        "year", F.year("date"))
-    _replace_partitions(spark, rows, panel_store, ["country", "year"])
+    rows = pn.country_daily_panel(chart_days, weather_daily, wdi_daily, sort=False)
+    panel_table(spark, panel_store).merge(rows, lambda stored, new: new)
 
 
 def read_panel(spark: SparkSession, panel_store: str) -> DataFrame:
     """The stored panel, 31 columns sorted by country and date."""
-    return spark.read.parquet(panel_store).select(*pn.PANEL_COLUMNS).orderBy("country", "date")
+    return panel_table(spark, panel_store).read().orderBy("country", "date")
 
 
 def genre_weights_of(catalog: DataFrame) -> DataFrame:

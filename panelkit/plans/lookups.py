@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from panelkit.functions.columns import url_last_segment
 from panelkit.schemas import ARTIST_REPLY, TRACK_REPLY
-from panelkit.sources.state import read_latest_version, write_new_version
+from panelkit.sources.state import PartTable, hashed_part
 
 
 def is_json_object(body: Column) -> Column:
@@ -121,14 +121,13 @@ def upsert_latest(cache: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return best.select(key, *[F.col(f"__b.{c}").alias(c) for c in cols])
 
 
-def merge_into_cache(spark: SparkSession, batch: DataFrame, cache_root: str, key: str) -> DataFrame:
-    """Merge a batch of requests into the stored cache of ``key`` and return the new cache.
+def reply_cache(spark: SparkSession, root: str, key: str) -> PartTable:
+    """The stored cache of ``key``, in parts by the hash of the key."""
+    return PartTable(spark, root, CACHE_SCHEMA[key], hashed_part(key))
 
-    The cache is a versioned Parquet table: each merge writes a new version,
-    so the version being read is never overwritten.
-    """
-    schema = CACHE_SCHEMA[key]
-    current = read_latest_version(spark, cache_root, schema)
-    merged = upsert_latest(current, cache_rows(batch, key), key)
-    write_new_version(spark, merged, cache_root)
-    return read_latest_version(spark, cache_root, schema)
+
+def merge_into_cache(spark: SparkSession, batch: DataFrame, cache_root: str, key: str) -> DataFrame:
+    """Merge a batch of requests into the stored cache of ``key``, of which only the parts it touches are rewritten; return the new cache."""
+    cache = reply_cache(spark, cache_root, key)
+    cache.merge(cache_rows(batch, key), lambda stored, rows: upsert_latest(stored, rows, key))
+    return cache.read()

@@ -7,7 +7,6 @@ from panelkit.streaming.stages import (
     stream_country_weather,
     stream_late_chart_days,
     stream_lookup_cache_upsert,
-    upsert_by_key,
 )
 
 __all__ = [
@@ -17,5 +16,4 @@ __all__ = [
     "stream_country_weather",
     "stream_late_chart_days",
     "stream_lookup_cache_upsert",
-    "upsert_by_key",
 ]

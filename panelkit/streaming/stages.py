@@ -2,8 +2,8 @@
 
 Every query keeps its progress in a checkpoint folder, so a stopped query
 restarts where it left off. Results are written by ``foreachBatch`` as
-upserts into versioned Parquet tables: replaying a batch after a restart
-writes the same rows again and changes nothing. Runs use the
+upserts into stored tables, of which only the parts a batch touches are rewritten:
+replaying a batch after a restart writes the same rows again and changes nothing. Runs use the
 ``availableNow`` trigger, which processes what has arrived and stops.
 """
 
@@ -19,7 +19,7 @@ from panelkit.plans import lookups as lk
 from panelkit.plans import quality as qu
 from panelkit.plans import weather as we
 from panelkit.schemas import CHART_ENTRIES, TRACK_LOOKUPS, WEATHER_READINGS
-from panelkit.sources.state import read_latest_version, write_new_version
+from panelkit.sources.state import PartTable
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -28,12 +28,9 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
             .option("latestFirst", "false").option("recursiveFileLookup", "true").parquet(folder))
 
 
-def upsert_by_key(spark: SparkSession, table_root: str, rows: DataFrame, keys: list[str],
-                  schema: T.StructType) -> None:
-    """Replace the stored rows of the given keys with ``rows`` and store a new version."""
-    current = read_latest_version(spark, table_root, schema)
-    kept = current.join(rows.select(*keys), keys, "left_anti")
-    write_new_version(spark, kept.unionByName(rows.select(*schema.fieldNames())), table_root)
+def daily_table(spark: SparkSession, root: str, schema: T.StructType) -> PartTable:
+    """A stored table with a row per day and place, in parts by calendar month."""
+    return PartTable(spark, root, schema, F.date_format("date", "yyyy-MM"))
 
 
 def _run(query_builder, checkpoint: str):
@@ -59,11 +56,13 @@ def stream_charts_daily_sum(spark: SparkSession, source: str, checkpoint: str, t
     rows = ch.charts_fmt(read_stream(spark, source, CHART_ENTRIES))
     totals = rows.groupBy("region", "date").agg(F.sum("streams").cast("bigint").alias("streams"))
 
+    table = daily_table(spark, table_root, DAILY_SUM_SCHEMA)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, table_root, batch, ["region", "date"], DAILY_SUM_SCHEMA)
+        table.upsert(batch, ["region", "date"])
 
     _run(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return read_latest_version(spark, table_root, DAILY_SUM_SCHEMA)
+    return table.read()
 
 
 WEATHER_STATE_SCHEMA = T.StructType([
@@ -90,11 +89,13 @@ def stream_country_weather(spark: SparkSession, source: str, stations: DataFrame
         F.count("avg_temp_c").alias("n_temp"),
     )
 
+    table = daily_table(spark, table_root, WEATHER_STATE_SCHEMA)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, table_root, batch, ["country", "date"], WEATHER_STATE_SCHEMA)
+        table.upsert(batch, ["country", "date"])
 
     _run(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    out = read_latest_version(spark, table_root, WEATHER_STATE_SCHEMA)
+    out = table.read()
     return out.where(F.col("n_temp") > 0).select(
         "country", "date", "temperature_c", F.coalesce("precipitation_mm", F.lit(0.0)).alias("precipitation_mm"))
 
@@ -120,7 +121,7 @@ def stream_lookup_cache_upsert(spark: SparkSession, source: str, checkpoint: str
         lk.merge_into_cache(spark, batch, cache_root, "track_id")
 
     _run(log.writeStream.foreachBatch(sink), checkpoint)
-    return read_latest_version(spark, cache_root, lk.CACHE_SCHEMA["track_id"]).drop("lookup_id")
+    return lk.reply_cache(spark, cache_root, "track_id").read().drop("lookup_id")
 
 
 LATE_DAYS_SCHEMA = T.StructType([
@@ -146,8 +147,10 @@ def stream_late_chart_days(spark: SparkSession, source: str, checkpoint: str, ta
         F.sum("streams").cast("bigint").alias("streams"), F.count(F.lit(1)).alias("rows"))
     out = totals.select("region", F.to_date("day_start").alias("date"), "streams", "rows")
 
+    table = daily_table(spark, table_root, LATE_DAYS_SCHEMA)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, table_root, batch, ["region", "date"], LATE_DAYS_SCHEMA)
+        table.upsert(batch, ["region", "date"])
 
     _run(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return read_latest_version(spark, table_root, LATE_DAYS_SCHEMA)
+    return table.read()

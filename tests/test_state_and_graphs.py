@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from panelkit import jobs
 from panelkit.plans import components as co
+from panelkit.plans import incremental as inc
 from panelkit.plans import ingest as ig
+from panelkit.plans import live
 from panelkit.plans import lookups as lk
-from panelkit.schemas import LANDING_FILES, LOAD_MANIFEST, TRACK_LOOKUPS
+from panelkit.schemas import ARTIST_LOOKUPS, CHART_ENTRIES, LANDING_FILES, LOAD_MANIFEST, TRACK_LOOKUPS
 
 
 def test_components_match_brute_force(spark, tmp_dir):
@@ -68,6 +70,49 @@ def test_cache_merge_latest_usable_wins_and_replay_is_harmless(spark, tmp_dir):
     assert first == {"t1": ["a3"], "t3": []} and again == first
 
 
+def test_merges_rewrite_only_what_they_touch_and_count_a_batch_once(spark, tmp_dir):
+    def charts(*rows):
+        return spark.createDataFrame([("t", 1, dt.date(2020, m, d), "a", "u" * 60, r, "top200", "x", n) for r, m, d, n in rows], CHART_ENTRIES)
+
+    inc.merge_daily(spark, tmp_dir, charts(("R", 1, 1, 5), ("R", 2, 1, None), ("S", 2, 1, 7)), batch="a")
+    first = set(os.listdir(f"{tmp_dir}/data"))
+    for _ in range(2):
+        inc.merge_daily(spark, tmp_dir, charts(("R", 2, 1, 1), ("R", 2, 2, 2)), batch="b")
+    second, = set(os.listdir(f"{tmp_dir}/data")) - first
+    assert [n for n in os.listdir(f"{tmp_dir}/data/{second}") if n.startswith("__part")] == ["__part=2020-02"]
+    got = {(r.region, r.date.month, r.date.day): r.streams for r in inc.read_daily(spark, tmp_dir).collect()}
+    assert got == {("R", 1, 1): 5, ("R", 2, 1): 1, ("S", 2, 1): 7, ("R", 2, 2): 2}
+
+
+def test_live_lookups_ask_once_within_the_rate_and_go_on_where_they_stopped(spark, tmp_dir):
+    charts = spark.createDataFrame([("t", 1, dt.date(2020, 1, 1), "a", f"https://x/track/{t}", "R", "top200", "x", 1) for t in [*"abcde", *"abc"] * 3], CHART_ENTRIES)
+    t0 = dt.datetime(2030, 1, 1)
+    log = _log(spark, [(7, "a", t0, 200, '{"artists": [{"id": "x1"}]}'), (9, "b", t0, 500, None)])
+    genres = spark.createDataFrame([], ARTIST_LOOKUPS)
+
+    def service(row):
+        if row.get("track_id") == "d":
+            raise ConnectionError("no route")
+        if "artist_id" in row:
+            return 200, '{"genres": ["pop", "É rock"]}' if row["artist_id"] != "y" else '{"genres": 5'
+        return (200, '{"artists": [{"id": "y"}, {"id": "z"}]}') if row["track_id"] in "bc" else (404, None)
+
+    def run():
+        tracks = live.look_up_tracks(spark, charts, log, service, tmp_dir, rate=20, tasks=3, slice_seconds=0.1).collect()
+        artists = live.look_up_artists(spark, charts, log, genres, service, tmp_dir, rate=20, tasks=2).collect()
+        return {r.track_id: (r.status, r.artist_ids) for r in tracks}, {r.artist_id: (r.status, r.genres) for r in artists}
+
+    assert run() == ({"b": (200, ["y", "z"]), "c": (200, ["y", "z"]), "d": (0, None), "e": (404, None)},
+                     {"x1": (200, ["pop", "É rock"]), "y": (200, None), "z": (200, ["pop", "É rock"])})
+    assert run() == ({"d": (0, None), "e": (404, None)}, {"y": (200, None)})
+    asked = spark.read.parquet(f"{tmp_dir}/track_id-log").orderBy("requested_at").collect()
+    assert len(asked) == 6 == len({r.lookup_id for r in asked}) and min(r.lookup_id for r in asked) > 9
+    times = [r.requested_at for r in asked]
+    assert all((b - a).total_seconds() > 0.03 for a, b in zip(times, times[1:]))
+    cached = lk.reply_cache(spark, f"{tmp_dir}/track_id-cache", "track_id").read()
+    assert {r.track_id for r in cached.collect()} == {"b", "c"}
+
+
 def test_pending_reasons(spark):
     t0 = dt.datetime(2022, 1, 1)
     log = _log(spark, [(1, "a", t0, 404, None), (2, "b", t0, 200, '{"artists": []}'), (3, "c", t0, 503, None),
