@@ -8,6 +8,7 @@ collect, count or write the result.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from panelkit.operators.reshape import date_spine as _date_spine
 from panelkit.plans import analytics as an
 from panelkit.plans import catalog as cat
 from panelkit.plans import components as co
+from panelkit.plans import countries as ct
 from panelkit.plans import ingest as ig
 from panelkit.plans import lookups as lk
 from panelkit.plans import quality as qu
@@ -26,7 +28,7 @@ from panelkit.plans import indicators as ind
 from panelkit.plans import panel as pn
 from panelkit.plans import weather as we
 from panelkit.schemas import CHARTS_FMT
-from panelkit.session import new_work_dir
+from panelkit.session import checkpoint_root, new_work_dir
 from panelkit.sources import files as fl
 from panelkit.sources.tables import read_table
 
@@ -280,6 +282,43 @@ def genre_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.genre_weather_correlation(pn.build_panel(panel_sources(spark, data_dir), sort=False))
 
 
+def panel_table(spark: SparkSession, data_dir: str, store: str | None = None, name: str = "country_daily_panel") -> DataFrame:
+    """Store the panel, sorted by country and date, as the catalog table ``name``, and read it back.
+
+    ``store`` is the folder that holds its files, a new one each time.
+    """
+    path = os.path.join(store or os.path.join(checkpoint_root(spark), "panelkit"), f"{name}-{uuid.uuid4().hex[:12]}")
+    stored = fl.replace_table(country_daily_panel(spark, data_dir), name, path, pn.panel_schema())
+    return stored.orderBy("country", "date")
+
+
+def panel_lost_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charted country-days missing from the panel, and which source lacks them."""
+    return ct.panel_lost_days(_genre_totals(spark, data_dir), _weather_daily(spark, data_dir), wdi_interpolated(spark, data_dir))
+
+
+def panel_genre_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many times each charted track counts towards each of the twenty genres."""
+    return cat.panel_genre_weights(api_track_to_genre(spark, data_dir))
+
+
+def country_name_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a country with its code and the charted region it stands for, stored as a catalog table."""
+    names = ct.country_name_crosswalk(*[read_table(spark, data_dir, t) for t in ("chart_entries", "weather_stations", "indicator_values")])
+    return fl.replace_table(names, "country_name_crosswalk", new_work_dir(spark, "country-names"))
+
+
+def country_traits_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather, indicators and mean traits of charted tracks per country and day, stored as a catalog table."""
+    traits = ct.country_traits_panel(_fmt(spark, data_dir), read_table(spark, data_dir, "track_lookups"), _weather_daily(spark, data_dir), wdi_interpolated(spark, data_dir))
+    return fl.replace_table(traits, "country_traits_panel", new_work_dir(spark, "country-traits"))
+
+
+def genre_condition_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of weather and indicators in each genre's share, fitted together over the whole panel."""
+    return ct.genre_condition_effects(pn.build_panel(panel_sources(spark, data_dir), sort=False))
+
+
 def panel_country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources carry each country name."""
     return an.panel_country_coverage(
@@ -426,17 +465,17 @@ def panel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return pn.read_published_panel(spark, path)
 
 
-def stage_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stage, storing each result as a typed table that the later stages read.
+def stage_tables_refresh(spark: SparkSession, data_dir: str, database: str = "default") -> DataFrame:
+    """Run every stage, storing each result as a typed table of ``database`` that the later stages read.
 
-    Returns one row per stage with the row count of its stored table.
+    The tables stay for later runs, which replace them one by one. Returns one row per stage with the
+    row count of its stored table.
     """
     root = new_work_dir(spark, "stage-tables")
     stored: dict[str, DataFrame] = {}
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        path = os.path.join(root, name)
-        stored[name] = fl.sql_stage(spark, name, f"SELECT * FROM `__{name}`", {f"__{name}": df}, path)
+        stored[name] = fl.replace_table(df, f"{database}.{name}", os.path.join(root, name))
         return stored[name]
 
     src = panel_sources(spark, data_dir)
@@ -463,11 +502,15 @@ def stage_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# A user's question asked of the stored stages: mean weather and stream volume per country.
+# A user's question asked of the stored stages: mean weather, stream volume, income and number of charted genres per country.
 STAGE_SQL_EXAMPLE = """
 SELECT w.country, count(*) AS days, avg(w.temperature_c) AS mean_temperature_c,
-       avg(d.streams) AS mean_daily_streams
-FROM daily_country_weather w JOIN charts_daily_sum d ON d.region = w.country AND d.date = w.date
+       avg(d.streams) AS mean_daily_streams, max(i.gdp_per_capita_usd) AS gdp_per_capita_usd, max(g.genres) AS genres
+FROM daily_country_weather w
+JOIN charts_daily_sum d ON d.region = w.country AND d.date = w.date
+JOIN wdi_normalized i ON i.country = w.country AND i.year = year(w.date)
+JOIN (SELECT c.region, count(DISTINCT t.genre) AS genres FROM charts_fmt c JOIN api_track_to_genre t USING (track_id) GROUP BY c.region) g
+  ON g.region = w.country
 GROUP BY w.country
 """
 
@@ -477,6 +520,7 @@ def stage_sql_run(spark: SparkSession, data_dir: str, sql: str = STAGE_SQL_EXAMP
     """Run a user's SQL over named stage tables and store the result under a new name."""
     root = new_work_dir(spark, "stage-sql")
     tables = {
+        "charts_fmt": _fmt(spark, data_dir),
         "charts_daily_sum": _daily(spark, data_dir),
         "daily_country_weather": _weather_daily(spark, data_dir),
         "wdi_normalized": _normalized(spark, data_dir),

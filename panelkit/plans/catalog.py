@@ -80,6 +80,11 @@ def genre_weights(track_genre: DataFrame, genres: Sequence[str] = config.GENRES)
     )
 
 
+def panel_genre_weights(track_genre: DataFrame, genres: Sequence[str] = config.GENRES) -> DataFrame:
+    """How many times each charted track counts towards each listed genre it has, one row per track and genre."""
+    return track_genre.where(F.col("genre").isin(list(genres))).groupBy("track_id", "genre").agg(F.count("*").alias("weight"))
+
+
 def daily_genre_totals(fmt: DataFrame, weights: DataFrame, genres: Sequence[str] = config.GENRES) -> DataFrame:
     """Daily totals and per-genre streams of each region and day in one pass over the chart rows.
 

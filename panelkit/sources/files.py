@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Standard CSV quoting: fields with commas, quotes or line breaks are quoted
@@ -96,17 +97,37 @@ def load_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
     return spark.table(name)
 
 
-def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Recreate a typed catalog table and fill it from a query result."""
-    spark = df.sparkSession
-    schema = schema or df.schema
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet")
-    df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.insertInto(name)
+def replace_table(df: DataFrame, name: str, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Store a result with its declared types at a new ``path`` and let the catalog table ``name`` stand for it.
+
+    The name moves to the new files once they are complete, so readers see the old table or the new
+    one, never half of either, and what they have begun to read stays. Earlier files remain. A table
+    of that name whose files the catalog owns is not touched.
+    """
+    spark, schema = df.sparkSession, schema or df.schema
+    df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(path)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a table whose files the catalog owns; choose another name or database")
+        if [(f.name, f.dataType) for f in spark.table(name).schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
     return spark.table(name)
 
 
+def read_csv_by_name(spark: SparkSession, path: str | Sequence[str], schema: T.StructType, columns: Sequence[str] | None = None) -> DataFrame:
+    """CSV files whose columns are found by name, in whatever order they come.
+
+    The names are those of the header, or ``columns`` for files without one. Every field is read as
+    text, then cast to its type in ``schema``; columns that the schema doesn't name are left out.
+    """
+    found = read_csv(spark, path, header=columns is None, columns=columns, multiline=True)
+    return found.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def sql_stage(spark: SparkSession, name: str, sql: str, tables: Mapping[str, DataFrame] | None = None,
               path: str | None = None) -> DataFrame:
     """Run a user's SQL over named tables and publish the result under ``name``.
