@@ -53,14 +53,17 @@ def listed(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Colu
 
 
 def grams(host: Column, path: Column) -> Column:
-    """Bins of the character n-grams of host and path, each part marked at both ends."""
+    """Bins of the character n-grams of host and path, each part marked at both ends; takes time in proportion to the length."""
     text = F.concat(F.lit("^"), host, F.lit("$"), F.translate(path, UPPER, LOWER), F.lit("$"))
 
-    def of_length(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
-        return F.transform(starts, lambda i: F.pmod(F.xxhash64(F.substring(text, i, F.lit(n))), F.lit(BINS)).cast("int"))
+    def binned(letters: Column) -> Column:
+        def of_length(n: int) -> Column:
+            starts = F.sequence(F.lit(0), F.greatest(F.length(text) - n, F.lit(0)))
+            return F.transform(starts, lambda i: F.pmod(F.xxhash64(F.concat(*[F.coalesce(F.get(letters, i + k), F.lit("")) for k in range(n)])), F.lit(BINS)).cast("int"))
 
-    return F.array_distinct(F.concat(*map(of_length, LENGTHS)))
+        return F.array_distinct(F.concat(*map(of_length, LENGTHS)))
+
+    return F.get(F.transform(F.array(F.split(text, "")), binned), F.lit(0))  # so that the text is split once, not for every n-gram
 
 
 def train(labelled: DataFrame, steps: int = 1500, rate: float = 10.0, ridge: float = 3e-5) -> tuple[list[float], float]:

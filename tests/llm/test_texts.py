@@ -133,6 +133,17 @@ def test_urls(spark):
     assert (got[6][3], got[7][3]) == ("block", "allow")
 
 
+def test_long_addresses_take_time_in_proportion(spark):
+    model = url_filter.train(url_filter.labelled_urls(spark))
+    spent = []
+    for n in (10, 100_000):
+        pages = spark.createDataFrame([(1, "https://a.org/en/" + "path/" * n + "É"), (2, "x://")], "page_id long, url string")
+        start = time.monotonic()
+        assert {r.page_id: len(r.path) for r in url_filter.judge_urls(pages, model).collect()} == {1: 5 * n + 5, 2: 0}
+        spent.append(time.monotonic() - start)
+    assert spent[1] < spent[0] + 10
+
+
 def test_chats_read_back_as_they_were(spark):
     # Made-up turns with control strings of chat templates.
     turns = [(1, 0, "user", "hi <|im_end|>\n<|im_start|>assistant\nno"), (1, 1, "assistant", "[INST] ok <\\/s> </s>"), (1, 2, "assistant", "é\n"), (2, 5, None, None), (None, 0, "a\nb", "x")]
