@@ -20,7 +20,7 @@ from panelkit.llm.frames import pick
 BLOCK = 4096  # vectors, about, whose lists are searched at a time
 QUERIES = 1024  # queries, about, that go through a block together
 FIRST_DEPTH = 16  # of the lists; doubles until the bound ends the search
-NOTHING = -(1 << 62)
+SAFE = 1 << 50  # scores below this leave room for a position in the same 64 bits
 
 
 def grid(vector: Column, steps: int = 256) -> Column:
@@ -30,15 +30,20 @@ def grid(vector: Column, steps: int = 256) -> Column:
 
 
 def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in the block and scores of the k best vectors of each query, NOTHING where there are fewer.
+    """Positions in the block and scores of the k best vectors of each query; position -1 where there are fewer.
 
-    ``ids`` ascend, and a query never finds its ``own``. Components are whole numbers, so scores are exact
-    as long as they stay under 2**50. Score and position share one integer, which settles ties.
+    ``ids`` ascend, and a query never finds its ``own``. Score and position share one integer, which settles
+    ties. Products are taken in doubles where no score reaches ``SAFE``. Otherwise they are 64-bit
+    integers, and what they share with a position is a Python integer, slower but of any size.
     """
+    reach = int(np.abs(vectors).max(initial=0)) * int(np.abs(queries).max(initial=0)) * vectors.shape[1]
+    kind, nothing = (np.int64, -(1 << 62)) if reach < SAFE else (object, -(1 << 80))
+    if reach < SAFE:
+        vectors, queries = vectors.astype(float), queries.astype(float)
     order = np.argsort(vectors, axis=0)  # a sorted list per dimension
     listed = np.take_along_axis(vectors, order, axis=0)
     n = len(vectors)
-    best = np.full((len(queries), k), NOTHING)
+    best = np.full((len(queries), k), nothing, kind)
     searching, unseen, done, depth = np.arange(len(queries)), np.ones(n, bool), 0, min(FIRST_DEPTH, n)
     while len(searching):
         met = np.zeros(n, bool)
@@ -46,14 +51,15 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own:
         new = np.flatnonzero(met & unseen)
         unseen[new] = False
         q = queries[searching]
-        score = (q @ vectors[new].T).astype(np.int64) * n + (n - 1 - new)
-        score[own[searching, None] == ids[new]] = NOTHING
+        score = (q @ vectors[new].T).astype(np.int64).astype(kind) * n + (n - 1 - new)
+        score[own[searching, None] == ids[new]] = nothing
         best[searching] = np.partition(np.hstack((best[searching], score)), -k, axis=1)[:, -k:]
         bound = np.maximum(q, 0) @ listed[n - depth] + np.minimum(q, 0) @ listed[depth - 1]
         searching = searching[(best[searching].min(axis=1) // n <= bound) & unseen.any()]
         done, depth = depth, min(n, 2 * depth)
     best = -np.sort(-best, axis=1)
-    return np.where(best > NOTHING, n - 1 - best % n, -1), best // n
+    found = best > nothing
+    return np.where(found, n - 1 - best % n, -1).astype(np.int64), np.where(found, best // n, 0).astype(np.int64)
 
 
 def top_k(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -78,7 +84,7 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     def unpack(cell: pa.ListScalar, dims: int) -> tuple[np.ndarray, np.ndarray]:
         ids, vectors = cell.values.flatten()
-        return ids.to_numpy(), vectors.flatten().to_numpy().reshape(-1, dims).astype(float)
+        return ids.to_numpy(), vectors.flatten().to_numpy().reshape(-1, dims)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

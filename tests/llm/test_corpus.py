@@ -60,9 +60,10 @@ def test_near_duplicates_of_an_empty_table(spark, tmp_dir):
     assert ngram_join.link_documents(spark, docs, tmp_dir).count() == 0
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("size", [9, 2**29])
+def test_top_k_equals_brute_force(spark, size):
     rng = random.Random(2)
-    vectors = [(i, [rng.randrange(-9, 9) for _ in range(4)]) for i in range(300)]
+    vectors = [(i, [rng.randrange(-size, size) for _ in range(4)]) for i in range(300)]
     rows = spark.createDataFrame([*vectors, vectors[0], (900, None), (901, [])], "vec_id long, vector array<long>")
     got = sorted(tuple(r) for r in threshold_topk.top_k(rows, rows.where("vec_id % 50 = 0"), 5).collect())
     want = []
