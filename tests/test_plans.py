@@ -20,6 +20,21 @@ def test_stage_stays_in_the_jvm(spark, sf001, name):
         assert node not in plan, f"{name} plans {node}"
 
 
+def test_refreshed_stages_have_the_rows_of_their_jobs(spark, sf001):
+    rows = {r.table_name: r.row_count for r in jobs.stage_tables_refresh(spark, sf001).collect()}
+    assert len(rows) == 14 and rows == {name: getattr(jobs, name)(spark, sf001).count() for name in rows}
+    assert {name: spark.table(f"default.{name}").count() for name in rows} == rows
+    panel = jobs.panel_table(spark, sf001)
+    assert panel.dtypes == jobs.country_daily_panel(spark, sf001).dtypes and spark.table("default.country_daily_panel").count() == panel.count()
+
+
+def test_fixed_export_has_two_decimals(spark, sf001):
+    exported = {(r.country, r.date): (r.temperature_c, r.precipitation_mm) for r in jobs.weather_export_fixed(spark, sf001).collect()}
+    for r in jobs.daily_country_weather(spark, sf001).collect():
+        for text, value in zip(exported[r.country, r.date], (r.temperature_c, r.precipitation_mm)):
+            assert len(text.split(".")[1]) == 2 and abs(float(text) - value) <= 0.005 + 1e-9
+
+
 def test_panel_reads_chart_rows_once(spark, sf001):
     plan = jobs.country_daily_panel(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("chart_entries.parquet") == 1
