@@ -20,6 +20,7 @@ from panelkit.plans import analytics as an
 from panelkit.plans import catalog as cat
 from panelkit.plans import components as co
 from panelkit.plans import countries as ct
+from panelkit.plans import forecast as fc
 from panelkit.plans import ingest as ig
 from panelkit.plans import lookups as lk
 from panelkit.plans import quality as qu
@@ -319,6 +320,11 @@ def genre_condition_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ct.genre_condition_effects(pn.build_panel(panel_sources(spark, data_dir), sort=False))
 
 
+def stream_popularity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected stream total and band of each country and day of the last year, by a model of the years before."""
+    return fc.stream_popularity_forecast(_daily(spark, data_dir), _weather_daily(spark, data_dir), wdi_interpolated(spark, data_dir))
+
+
 def panel_country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources carry each country name."""
     return an.panel_country_coverage(

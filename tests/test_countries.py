@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit import config
+from panelkit import config, jobs
 from panelkit.plans import countries as ct
+from panelkit.plans import forecast as fc
 from panelkit.schemas import TRACK_LOOKUPS
 from panelkit.sources import files as fl
 
@@ -56,3 +57,19 @@ def test_a_table_is_replaced_whole_while_it_is_read(spark, tmp_dir):
     with pytest.raises(ValueError):
         fl.replace_table(spark.range(2), "owned_stage", f"{tmp_dir}/4")
     assert spark.table("owned_stage").count() == 1
+
+
+def test_forecast_beats_last_week_on_days_it_has_not_seen(spark, sf001):
+    rows = [r for r in jobs.stream_popularity_forecast(spark, sf001).collect() if r.streams is not None and r.last_week_streams is not None]
+    assert len(rows) > 100 and min(r.date for r in rows) >= dt.date(2021, 1, 1)
+    errors = [np.mean([abs(math.log1p(max(x, 0)) - math.log1p(r.streams)) for r in rows for x in [getattr(r, c)]]) for c in ("expected_streams", "last_week_streams")]
+    assert errors[0] < 0.9 * errors[1], errors
+    right = np.mean([r.popularity == r.expected_popularity for r in rows])
+    assert right > 0.3, right
+
+
+def test_least_squares_finds_the_line(spark):
+    rows = spark.createDataFrame([(1.0, float(x), 2.0 * x, 3.0 + 4 * x) for x in range(9)] + [(1.0, None, 0.0, 5.0)], "one double, x double, twice double, y double")
+    one, x, twice = fc.least_squares(rows, ["one", "x", "twice"], F.col("y"))
+    assert abs(one - 3) < 1e-6 and abs(x + 2 * twice - 4) < 1e-6
+    assert fc.least_squares(rows.limit(0), ["one", "x"], F.col("y")) == [0, 0]
