@@ -37,7 +37,7 @@ def test_tables_and_conversion_are_repeatable(spark, tmp_dir):
     fl.load_table(spark, "stations_test", src, WEATHER_STATIONS, location=loc)
     again = fl.load_table(spark, "stations_test", src, WEATHER_STATIONS, location=loc)
     assert again.count() == 3 and os.path.isdir(src)
-    replaced = fl.replace_table(_stations(spark).limit(1), "stations_replaced")
+    replaced = fl.replace_table(_stations(spark).limit(1), "stations_replaced", os.path.join(tmp_dir, "replaced"))
     assert replaced.count() == 1 and replaced.schema == WEATHER_STATIONS
     dst = os.path.join(tmp_dir, "dst")
     first = fl.csv_to_parquet(spark, src, dst, WEATHER_STATIONS).count()
