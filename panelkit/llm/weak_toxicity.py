@@ -4,8 +4,8 @@ Two kinds of voters are mined from labelled texts: lexicon voters, which look fo
 a word, and pattern voters, which look for a beginning of words. A generative
 model treats the annotators' label as one more fallible voter. It estimates by
 expectation maximisation how often each voter speaks up on toxic and on clean texts,
-and discounts voters by their correlation with the others, so that ten spellings of
-one hint don't count ten times. A linear classifier is then trained on the model's
+judges the annotators by the other voters, and discounts voters by their correlation
+with each other, so that ten spellings of one hint don't count ten times. A linear classifier is then trained on the model's
 posterior labels, and alone scores the corpus.
 """
 
@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from panelkit.llm.frames import map_batches, map_chunks, pick
 
 TRAIN_ROWS = 20_000  # labelled rows that the model is fitted on, picked by the hash of their id
-MAX_VOTERS = 400
+MAX_VOTERS = 120
+SAME_VOTER = 0.5  # share of texts in common from which a voter repeats another
 MAX_SIGNALS = 6000  # inputs of the linear classifier
 WORDS_KEPT = 200_000  # words whose signals a task remembers before it starts afresh
 MIN_TOXIC = 4  # toxic texts that must hold a signal
 STARTS = (3, 4, 5, 6, 7)  # lengths of the word beginnings looked at
-ANNOTATOR_ERROR = 0.02
+FIRST_ERROR = 0.2  # of the annotators, before the model has estimated it
 HELD_OUT_OF = 5
 WORD = re.compile(r"\w+")
 
@@ -54,25 +55,45 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % HELD_OUT_OF == 0, F.lit(False))
 
 
-def label_model(votes: np.ndarray, label: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """Posterior chance that each text is toxic, from a 0/1 vote per text and voter and the annotators' labels."""
-    chance = np.where(label > 0, 1 - ANNOTATOR_ERROR, ANNOTATOR_ERROR).astype(float)
-    error, together = ANNOTATOR_ERROR, (votes.T @ votes).astype(float)
+def distinct_voters(votes: np.ndarray) -> np.ndarray:
+    """The voters that no earlier one nearly repeats, and a last one that speaks where all of them are silent."""
+    size = np.maximum(votes.sum(0), 1)
+    together = votes.T @ votes
+    alike = together / (size[:, None] + size - together)
+    kept: list[int] = []
+    for voter in range(votes.shape[1]):
+        if not (alike[voter, kept] > SAME_VOTER).any():
+            kept.append(voter)
+    heard = votes[:, kept]
+    return np.column_stack((heard, heard.sum(1) == 0)).astype(np.float32)
+
+
+def logistic(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
+def label_model(votes: np.ndarray, label: np.ndarray, rounds: int = 30) -> np.ndarray:
+    """Posterior chance that each text is toxic, from a 0/1 vote per text and voter and the annotators' labels.
+
+    A silent voter abstains. How often annotators err on toxic and on clean texts is judged by what the
+    other voters say, never by the labels themselves, so that wrong labels can be outvoted.
+    """
+    votes, said = distinct_voters(votes), label > 0
+    chance = np.where(said, 1 - FIRST_ERROR, FIRST_ERROR)
+    together = (votes.T @ votes).astype(float)
     for _ in range(rounds):
-        toxic, clean = chance.sum() + 1, (1 - chance).sum() + 1
         sides = np.column_stack((chance, 1 - chance))
+        sizes = sides.sum(0) + 1
         heard = (sides.T.astype(np.float32) @ votes).astype(float)
-        rates = (heard + 0.5) / (np.array([[toxic], [clean]]) + 1)
-        on_toxic, on_clean = rates
+        rates = (heard + 0.5) / (sizes[:, None] + 1)
         explained = heard.T @ rates
         rest = together - explained - explained.T + rates.T @ (sides.T @ sides) @ rates  # products of what the class doesn't explain
         scale = np.sqrt(np.maximum(rest.diagonal(), 0)) + 1e-9
         alike = np.clip(rest / np.outer(scale, scale), 0, 1)
-        share = 1 / np.maximum(1, alike.sum(1))
-        spoke, silent = np.log(on_toxic / on_clean) * share, np.log((1 - on_toxic) / (1 - on_clean)) * share
-        odds = np.log(toxic / clean) + votes @ (spoke - silent).astype(np.float32) + silent.sum() + np.where(label > 0, 1, -1) * np.log((1 - error) / error)
-        chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        error = np.clip(np.abs(chance - (label > 0)).mean(), 0.001, ANNOTATOR_ERROR)
+        odds = np.log(sizes[0] / sizes[1]) + votes @ (np.log(rates[0] / rates[1]) / np.maximum(1, alike.sum(1)))
+        others = np.column_stack((logistic(odds), logistic(-odds)))
+        marked = (others.T @ said + 0.5) / (others.sum(0) + 1)  # how often annotators call toxic and clean texts toxic
+        chance = logistic(odds + np.where(said, np.log(marked[0] / marked[1]), np.log((1 - marked[0]) / (1 - marked[1]))))
     return chance
 
 
@@ -82,7 +103,7 @@ def fit_linear(rows: np.ndarray, columns: np.ndarray, n_columns: int, target: np
     theta[-1] = np.log((target.mean() + 1e-6) / (1 - target.mean() + 1e-6))
     for t in range(1, steps + 1):
         odds = np.bincount(rows, theta[columns], len(target)) + theta[-1]
-        off = (target - 1 / (1 + np.exp(-np.clip(odds, -30, 30)))) / len(target)
+        off = (target - logistic(odds)) / len(target)
         gradient = np.append(np.bincount(columns, off[rows], n_columns), off.sum())
         gradient[:-1] -= ridge * theta[:-1]
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.999 * spread + 0.001 * gradient**2

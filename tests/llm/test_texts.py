@@ -166,6 +166,19 @@ def test_toxicity_on_held_out_rows(spark):
     assert sum(toxic) >= 0.9 * len(toxic) > 0 and sum(clean) <= 0.02 * len(clean)
 
 
+def test_label_model_outvotes_wrong_labels():
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    toxic = rng.random(3000) < 0.2  # made-up votes: each word stands in a third of toxic texts and hardly any clean ones
+    votes = np.where(toxic[:, None], rng.random((3000, 12)) < 0.3, rng.random((3000, 12)) < 0.002).astype(np.float32)
+    votes = np.column_stack((votes, votes[:, :3]))  # three voters speak twice
+    wrong = rng.random(3000) < 0.1
+    chance = weak_toxicity.label_model(votes, (toxic ^ wrong).astype(int))
+    assert ((chance > 0.5) != toxic).sum() < 0.25 * wrong.sum()
+    assert ((chance > 0.5) == toxic)[wrong].mean() > 0.8
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_toxicity_without_anything_to_learn(spark, texts):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
