@@ -1,8 +1,9 @@
 """Quality rules: a linear-chain random field labels each line of a text as content or boilerplate.
 
 The field has one potential per label and line feature and one per pair of
-neighbouring labels. It is trained here, by gradient ascent on the likelihood of
-labelled documents, whose lines all take the document's label. The best label
+neighbouring labels. Only whole documents come with labels, so a line's own label
+stays hidden in training: its document's label is a hint that may be wrong, and
+documents are spliced, so that the field meets changes within a run of lines. The best label
 sequence of a new text comes from the Viterbi algorithm; the share of words
 in content lines decides whether the text stays, after two plain rules on length
 and repetition.
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from panelkit.llm.frames import map_chunks, pick
 
 TRAIN_ROWS = 1500  # labelled documents that the field is fitted on, picked by the hash of their id
-TRAIN_LINES = 60  # a training document with more lines is left to the others
+TRAIN_LINES = 60  # lines that a training document gives at most, which bounds what the fit holds
+LINE_ERROR = 0.1  # chance that a line of a labelled document is of the other kind
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
@@ -53,7 +55,7 @@ def line_features(lines: list[bytes], counts: list[int], repeated: np.ndarray, a
         size = len(line)
         upper, marks, code = (size - len(line.translate(None, chars)) for chars in (UPPER, b"#*$%&<>", b"0123456789/{}=;"))
         bars, shouts = line.count(b"|"), line.count(b"!!")
-        out[i] = (1, min(1, marks / n), min(1, bars / n), min(1, shouts / n), upper / size, again[i], repeated[at : at + n].mean(),
+        out[i] = (1, min(1, marks / n), min(1, 3 * bars / n), min(1, shouts / n), upper / size, again[i], repeated[at : at + n].mean(),
                   n < 4, n > 30, line.rstrip(BLANKS)[-1:] in (b".", b"!", b"?", b":"), min(1, size / n / 20), code / size)
         at += n
     return out
@@ -92,58 +94,83 @@ def viterbi(unary: np.ndarray, change: np.ndarray) -> np.ndarray:
     return np.array(labels[::-1])
 
 
-def fit(documents: list[tuple[np.ndarray, int]], steps: int = 150, rate: float = 0.2, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+def expectations(score: np.ndarray, change: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of each label per line, and of each pair of labels per two neighbours, by forward and backward sums.
+
+    ``sizes`` are the lines of each run, the longest run first, so that the first ones are those still open at a line.
+    """
+    there = np.arange(score.shape[1]) < sizes[:, None]
+    still = there.sum(0)
+    forward, backward = score.copy(), np.zeros_like(score)
+    for k in range(1, len(still)):
+        before = forward[: still[k], k - 1]
+        forward[: still[k], k] += np.logaddexp(before[:, :1] + change[0], before[:, 1:] + change[1])
+    for k in range(len(still) - 1, 0, -1):
+        after = (score[: still[k], k] + backward[: still[k], k])[:, None, :] + change
+        backward[: still[k], k - 1] = np.logaddexp(after[..., 0], after[..., 1])
+    total = np.logaddexp.reduce(forward[np.arange(len(sizes)), sizes - 1], axis=1)[:, None, None]
+    line = np.exp(np.where(there[:, :, None], forward + backward - total, -np.inf))
+    joint = forward[:, :-1, :, None] + change + (score + backward)[:, 1:, None, :] - total[..., None]
+    return line, np.exp(np.where(there[:, 1:, None, None], joint, -np.inf))
+
+
+def spliced(documents: list[tuple[np.ndarray, int]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Every two documents as one run of lines with a label for each line, so that runs of both kinds meet."""
+    runs = []
+    for k in range(0, len(documents), 2):
+        pair = documents[k : k + 2]
+        runs.append((np.concatenate([x for x, _ in pair]), np.repeat([label for _, label in pair], [len(x) for x, _ in pair])))
+    return runs
+
+
+def fit(runs: list[tuple[np.ndarray, np.ndarray]], steps: int = 150, rate: float = 0.2, ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
     """Line weights (features by label) and neighbour weights of greatest likelihood, found by Adam.
 
-    All documents are padded to one length, and the forward and backward sums run over all of them at once.
+    The label given for a line is a hint that is wrong with chance LINE_ERROR; what the line is stays hidden.
+    The likelihood is that of the hints. All runs are padded to one length and summed over at once.
     """
-    longest = max(len(x) for x, _ in documents)
-    x = np.zeros((len(documents), longest, FEATURES))
-    there = np.zeros((len(documents), longest), bool)
-    y = np.array([label for _, label in documents])
-    for i, (rows, _) in enumerate(documents):
-        x[i, : len(rows)], there[i, : len(rows)] = rows, True
-    wanted = np.eye(2)[y][:, None, :] * there[:, :, None]
-    pairs = there[:, 1:]
-    weight = 1 / there.sum(1)  # a long document counts as much as a short one
+    runs = sorted(runs, key=lambda run: -len(run[0]))
+    sizes = np.array([len(x) for x, _ in runs])
+    x = np.zeros((len(runs), sizes[0], FEATURES))
+    hint = np.zeros((len(runs), sizes[0], 2))
+    for i, (rows, labels) in enumerate(runs):
+        x[i, : len(rows)] = rows
+        hint[i, np.arange(len(rows)), labels] = np.log((1 - LINE_ERROR) / LINE_ERROR)
+    weight = 1 / sizes  # a long run counts as much as a short one
     theta = np.zeros((FEATURES + 2, 2))
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
     for t in range(1, steps + 1):
         score, change = x @ theta[:FEATURES], theta[FEATURES:]
-        forward, backward = np.zeros_like(score), np.zeros_like(score)
-        forward[:, 0] = score[:, 0]
-        for k in range(1, longest):
-            forward[:, k] = np.where(there[:, k, None], np.logaddexp.reduce(forward[:, k - 1, :, None] + change, axis=1) + score[:, k], forward[:, k - 1])
-        total = np.logaddexp.reduce(forward[:, -1], axis=1)
-        for k in range(longest - 2, -1, -1):
-            backward[:, k] = np.where(there[:, k + 1, None], np.logaddexp.reduce(change + (score[:, k + 1] + backward[:, k + 1])[:, None, :], axis=2), 0)
-        line = np.exp(forward + backward - total[:, None, None]) * there[:, :, None]
+        line, joint = expectations(score, change, sizes)
+        hinted_line, hinted_joint = expectations(score + hint, change, sizes)
         gradient = np.zeros_like(theta)
-        gradient[:FEATURES] = np.einsum("dlf,dlk,d->fk", x, wanted - line, weight)
-        if longest > 1:
-            joint = np.exp(forward[:, :-1, :, None] + change + (score + backward)[:, 1:, None, :] - total[:, None, None, None]) * pairs[:, :, None, None]
-            gradient[FEATURES:] = np.einsum("dljk,d->jk", wanted[:, :-1, :, None] * wanted[:, 1:, None, :] - joint, weight)
-        gradient = gradient / len(documents) - ridge * theta
+        gradient[:FEATURES] = x.reshape(-1, FEATURES).T @ ((hinted_line - line) * weight[:, None, None]).reshape(-1, 2)
+        gradient[FEATURES:] = np.einsum("dljk,d->jk", hinted_joint - joint, weight)
+        gradient = gradient / len(runs) - ridge * theta
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.999 * spread + 0.001 * gradient**2
         theta += rate * (mean / (1 - 0.9**t)) / (np.sqrt(spread / (1 - 0.999**t)) + 1e-8)
     return theta[:FEATURES], theta[FEATURES:]
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> tuple[np.ndarray, np.ndarray] | None:
-    """The field fitted on at most ``rows`` labelled documents; None if either label is missing among them."""
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, lines: int = TRAIN_LINES) -> tuple[np.ndarray, np.ndarray] | None:
+    """The field fitted on at most ``rows`` labelled documents; None if either label is missing among them.
+
+    Of a document with more than ``lines`` lines, as many from its middle are learned from.
+    """
     known = pick(labels, doc_id="doc_id", quality="quality").dropna().dropDuplicates(["doc_id"])
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     sample = pick(docs, doc_id="doc_id", text="text").join(F.broadcast(known), "doc_id")  # ``rows`` bounds the broadcast
 
     def work(batch: pa.RecordBatch, texts: list[str]) -> dict:
         found = [describe(t)[1] for t in texts]
-        return {"quality": batch.column("quality"), "lines": pa.array([x.tobytes() if len(x) <= TRAIN_LINES else b"" for x in found], pa.binary())}
+        middle = [x[max(0, len(x) - lines) // 2 :][:lines] for x in found]
+        return {"order": batch.column("order"), "quality": batch.column("quality"), "lines": pa.array([x.tobytes() for x in middle], pa.binary())}
 
-    got = map_chunks(sample.select("quality", "text"), f"quality {dict(known.dtypes)['quality']}, lines binary", work).collect()
-    documents = sorted((bytes(r.lines), int(r.quality > 0)) for r in got if r.lines)
+    got = map_chunks(sample.select(F.xxhash64("doc_id").alias("order"), "quality", "text"), f"order long, quality {dict(known.dtypes)['quality']}, lines binary", work).collect()
+    documents = [(x, label) for _, x, label in sorted((r.order, bytes(r.lines), int(r.quality > 0)) for r in got if r.lines)]
     if len({label for _, label in documents}) < 2:
         return None
-    return fit([(np.frombuffer(x, np.float32).reshape(-1, FEATURES), label) for x, label in documents])
+    return fit(spliced([(np.frombuffer(x, np.float32).reshape(-1, FEATURES), label) for x, label in documents]))
 
 
 def judge_quality(docs: DataFrame, field: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:

@@ -113,6 +113,27 @@ def test_viterbi_finds_the_best_of_all_sequences():
         assert tuple(line_crf.viterbi(unary, change)) == max(worth, key=worth.get)
 
 
+def test_lines_of_one_text_get_both_labels(spark):
+    import random
+
+    rng = random.Random(6)
+
+    def prose(n):
+        return [" ".join(f"w{rng.randrange(5000)}" for _ in range(9)) + "." for _ in range(n)]
+
+    def menu(n):
+        return [" | ".join(f"M{rng.randrange(5000)}" for _ in range(5)) for _ in range(n)]
+
+    kinds = [rng.random() < 0.7 for _ in range(300)]
+    texts = ["\n".join((prose if good else menu)(rng.randrange(1, 9))) for good in kinds] + ["\n".join(prose(3000)), None, ""]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    field = line_crf.train(docs, spark.createDataFrame([(i, int(good)) for i, good in enumerate([*kinds, True, True, False])], "doc_id long, quality int"))
+    for text, labels in ((prose(8) + menu(8), [1] * 8 + [0] * 8), (menu(5) + prose(9) + menu(5), [0] * 5 + [1] * 9 + [0] * 5)):
+        assert line_crf.viterbi(line_crf.describe("\n".join(text))[1] @ field[0], field[1]).tolist() == labels
+    judged = line_crf.judge_quality(spark.createDataFrame([(1, "\n".join(prose(8) + menu(4))), (2, "\n".join(prose(4) + menu(12)))], "doc_id long, text string"), field)
+    assert {r.doc_id: r.kept for r in judged.collect()} == {1: True, 2: False}
+
+
 def test_licences(spark):
     texts = ["Under the MIT license; under THE mit-license. CC by nc", "under mit the license", None,
              "Redistribution and use in source and binary forms, with or without modification"]
