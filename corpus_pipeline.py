@@ -37,16 +37,17 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id; repeated rows stay once."""
     linked = ngram_join.link_documents(spark, docs, new_work_dir(spark, "near-duplicates"))
+    # Of near copies that share a doc_id, one text stays; other texts under the same doc_id are groups of their own.
+    text = F.when(F.col("group_key").isNull(), F.col("text_hash"))
     row_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("__id")
-    firsts = linked.where("doc_id <=> component_id").select(row_id, F.col("text_hash").alias("__hash"))
+    firsts = linked.where("doc_id <=> component_id").groupBy(row_id, "group_key", text).agg(F.min("text_hash").alias("__hash")).select("__id", "__hash")
     rows = docs.select("*", row_id, F.xxhash64("text").alias("__hash"))
     return rows.join(firsts, ["__id", "__hash"], "left_semi").dropDuplicates(["__id", "__hash"]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the order of the mix; those of sources below their target come up to three times."""
-    sized = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), fair_mix.word_count().alias("size"))
-    return fair_mix.mix(docs, fair_mix.queue_documents(sized))
+    return fair_mix.mix(docs, fair_mix.queue_documents(fair_mix.store_sizes(spark, docs, new_work_dir(spark, "mix"))))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ whose target exceeds its size starts over, up to MAX_COPIES times.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WEIGHTS = (5, 2, 1)  # of the sources in code-point order, repeating
@@ -26,6 +27,17 @@ def word_count(text: str = "text"):
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def store_sizes(spark: SparkSession, docs: DataFrame, work_dir: str) -> DataFrame:
+    """doc_id, source, text_hash (xxhash64 of the text) and size in words of each row.
+
+    They are stored below ``work_dir``, since the queue reads them several times and texts should be read once.
+    """
+    sized = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count().alias("size"))
+    path = os.path.join(work_dir, "sizes")
+    sized.write.parquet(path)
+    return spark.read.schema(sized.schema).parquet(path)
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
     """Per source: its size and its target in words.
 

@@ -62,15 +62,14 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, in the order of the mix; documents left out come last."""
-    sized = read(spark, data_dir, "documents").select("doc_id", "source", fair_mix.word_count().alias("size"))
-    queued = fair_mix.queue_documents(sized)
+    queued = fair_mix.queue_documents(fair_mix.store_sizes(spark, read(spark, data_dir, "documents"), new_work_dir(spark, "mix")))
     order = F.when(F.col("copies") > 0, F.col("finish"))
     return queued.orderBy(order.asc_nulls_last(), "doc_id").select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "finish")
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, named by its smallest doc_id."""
-    return ngram_join.link_documents(spark, read(spark, data_dir, "documents"), new_work_dir(spark, "near-duplicates"))
+    return ngram_join.link_documents(spark, read(spark, data_dir, "documents"), new_work_dir(spark, "near-duplicates")).drop("group_key")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -260,12 +260,13 @@ def join_regions(sets: DataFrame, placed: DataFrame, percent: int = PERCENT) ->
 
 
 def link_documents(spark: SparkSession, docs: DataFrame, work_dir: str, percent: int = PERCENT) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles, component_id and text_hash (xxhash64 of the text).
+    """Per row of ``docs``: doc_id, n_shingles, component_id, text_hash (xxhash64 of the text) and group_key.
 
     ``component_id`` is the smallest doc_id that links lead to, the row's own included.
     Two documents link when their sets of lower-cased word 5-grams are at least ``percent`` %
     alike; a document of fewer words has one n-gram, all its words. A null, empty or blank text
-    has an empty set and links with nothing. Repeated rows have equal results, other columns are
+    has an empty set and links with nothing. ``group_key`` tells groups apart even where
+    texts share a doc_id, and is null for empty sets. Repeated rows have equal results, other columns are
     ignored, and an empty table gives an empty result. Intermediate tables are written below ``work_dir``.
     """
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -279,6 +280,6 @@ def link_documents(spark: SparkSession, docs: DataFrame, work_dir: str, percent:
     firsts = rows.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     firsts = firsts.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").where("n > 1 or label is not null").withColumn("label", F.coalesce("label", "set_key"))
     smallest = firsts.groupBy("label").agg(F.min("first").alias("component_id"))
-    found = firsts.join(resplit(smallest, "label", "component_id"), "label").select("set_key", "component_id")
+    found = firsts.join(resplit(smallest, "label", "component_id"), "label").select("set_key", "component_id", "label")
     joined = rows.join(resplit(found, "set_key", "component_id"), "set_key", "left")
-    return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
+    return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash", F.coalesce("label", "set_key").alias("group_key"))

@@ -87,6 +87,32 @@ def test_mix_meets_targets(spark):
         assert own[0].source_size == sum(r.size for r in own)
 
 
+def test_one_of_several_near_copies_stays_under_a_shared_id(spark, tmp_dir):
+    words = [f"w{i}" for i in range(200)]
+    copies = [" ".join([*words[:-1], last]) for last in ("a", "b", "c")]
+    rows = [*((1, t) for t in copies), (1, "another text of its own"), (2, copies[0]), (3, None), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_duplicates(spark, docs, tmp_dir).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 1, 3, 4]
+    assert len({r.text for r in kept} & set(copies)) == 1
+
+
+def test_mix_of_an_empty_table(spark, tmp_dir):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert corpus_pipeline.source_mix(spark, docs, tmp_dir).count() == 0
+
+
+def test_mix_shares_the_words_by_weight(spark, tmp_dir):
+    docs = [(i, "w " * (i % 7 + 3), "aaaab"[i % 5]) for i in range(2000)]
+    sized = fair_mix.store_sizes(spark, spark.createDataFrame(docs, "doc_id long, text string, source string"), tmp_dir)
+    assert {r.doc_id: r.size for r in sized.collect()} == {i: len(t.split()) for i, t, _ in docs}
+    size = {s: sum(len(t.split()) for _, t, x in docs if x == s) for s in "ab"}
+    share = min(3 * size["b"], sum(size.values()) * 2 / 7)  # weights 5 and 2, and three copies at most
+    want = {"a": sum(size.values()) - share, "b": share}
+    rows = fair_mix.queue_documents(sized).select("source", "target").distinct().collect()
+    assert {r.source: round(r.target, 3) for r in rows} == {s: round(t, 3) for s, t in want.items()}
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     columns, before = docs.columns, docs.count()
