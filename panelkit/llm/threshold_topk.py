@@ -96,6 +96,7 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 found = at >= 0
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(own, found.sum(axis=1))), pa.array(ids[at[found]]), pa.array(score[found])], names=["query_id", "vec_id", "score"])
 
-    near = groups.join(blocks, ["dims", "block"]).select("dims", "rows", "queries").mapInArrow(task, "query_id long, vec_id long, score long")
+    # The queries are there once for each block, which Spark's estimate of their size leaves out: it would broadcast them.
+    near = groups.hint("merge").join(blocks, ["dims", "block"]).select("dims", "rows", "queries").mapInArrow(task, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

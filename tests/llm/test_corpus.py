@@ -73,6 +73,13 @@ def test_top_k_equals_brute_force(spark, size):
     assert got == want
 
 
+def test_top_k_broadcasts_no_queries(spark, capsys):
+    rows = spark.range(100).select(F.col("id").alias("vec_id"), F.array("id").alias("vector"))
+    threshold_topk.top_k(rows, rows.where("vec_id % 50 = 0"), 5).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     docs = [(i, rng.choice(["a", "a", "a", "b", "c", None]), rng.randrange(0, 40)) for i in range(3000)]
