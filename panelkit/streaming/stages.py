@@ -4,7 +4,8 @@ Every query keeps its progress in a checkpoint folder, so a stopped query
 restarts where it left off. Results are written by ``foreachBatch`` as
 upserts into stored tables, of which only the parts a batch touches are rewritten:
 replaying a batch after a restart writes the same rows again and changes nothing. Runs use the
-``availableNow`` trigger, which processes what has arrived and stops.
+``availableNow`` trigger, which processes what has arrived and stops. Where every arrival is
+several files, ``files_per_batch`` keeps them together.
 """
 
 from __future__ import annotations
@@ -46,14 +47,15 @@ DAILY_SUM_SCHEMA = T.StructType([
 ])
 
 
-def stream_charts_daily_sum(spark: SparkSession, source: str, checkpoint: str, table_root: str) -> DataFrame:
+def stream_charts_daily_sum(spark: SparkSession, source: str, checkpoint: str, table_root: str,
+                            files_per_batch: int = 1) -> DataFrame:
     """Daily top200 totals maintained from chart rows arriving as files; late rows are counted.
 
     The running totals live in the streaming state (one row per region and
     day, bounded by the calendar, not by the rows); each batch emits the
     changed totals in ``update`` mode and upserts them by (region, date).
     """
-    rows = ch.charts_fmt(read_stream(spark, source, CHART_ENTRIES))
+    rows = ch.charts_fmt(read_stream(spark, source, CHART_ENTRIES, files_per_batch))
     totals = rows.groupBy("region", "date").agg(F.sum("streams").cast("bigint").alias("streams"))
 
     table = daily_table(spark, table_root, DAILY_SUM_SCHEMA)
@@ -75,14 +77,15 @@ WEATHER_STATE_SCHEMA = T.StructType([
 
 
 def stream_country_weather(spark: SparkSession, source: str, stations: DataFrame, checkpoint: str,
-                           table_root: str, start=config.PANEL_START, end=config.PANEL_END) -> DataFrame:
+                           table_root: str, start=config.PANEL_START, end=config.PANEL_END,
+                           files_per_batch: int = 1) -> DataFrame:
     """Daily country weather maintained from readings arriving as files, joined to the static station list.
 
     Means are kept as streaming state per (country, day); a late reading
     updates its day. Days without a temperature reading are kept in the
     table but left out of the result, as in the batch stage.
     """
-    readings = we.readings_in_range(read_stream(spark, source, WEATHER_READINGS), start, end)
+    readings = we.readings_in_range(read_stream(spark, source, WEATHER_READINGS, files_per_batch), start, end)
     dim = stations.where(F.col("country").isNotNull()).select("station_id", "country")
     daily = readings.join(dim, "station_id").groupBy("country", F.to_date("date").alias("date")).agg(
         F.avg("avg_temp_c").alias("temperature_c"), F.avg("precipitation_mm").alias("precipitation_mm"),
@@ -100,7 +103,8 @@ def stream_country_weather(spark: SparkSession, source: str, stations: DataFrame
         "country", "date", "temperature_c", F.coalesce("precipitation_mm", F.lit(0.0)).alias("precipitation_mm"))
 
 
-def stream_chart_dedup_ingest(spark: SparkSession, source: str, checkpoint: str, folder: str) -> DataFrame:
+def stream_chart_dedup_ingest(spark: SparkSession, source: str, checkpoint: str, folder: str,
+                              files_per_batch: int = 1) -> DataFrame:
     """Append each distinct chart row once to ``folder``, however repeats spread over batches.
 
     The rows already seen are streaming state; with the RocksDB state store
@@ -108,14 +112,15 @@ def stream_chart_dedup_ingest(spark: SparkSession, source: str, checkpoint: str,
     than in memory. The file sink commits each batch with the checkpoint, so a
     restart writes no row twice.
     """
-    rows = read_stream(spark, source, CHART_ENTRIES).select(*qu.CHART_COLUMNS).dropDuplicates(qu.CHART_COLUMNS)
+    rows = read_stream(spark, source, CHART_ENTRIES, files_per_batch).select(*qu.CHART_COLUMNS).dropDuplicates(qu.CHART_COLUMNS)
     _run(rows.writeStream.outputMode("append").format("parquet").option("path", folder), checkpoint)
     return spark.read.schema(CHART_ENTRIES).parquet(folder)
 
 
-def stream_lookup_cache_upsert(spark: SparkSession, source: str, checkpoint: str, cache_root: str) -> DataFrame:
+def stream_lookup_cache_upsert(spark: SparkSession, source: str, checkpoint: str, cache_root: str,
+                               files_per_batch: int = 1) -> DataFrame:
     """Merge track replies arriving as files into the per-track artist cache, batch by batch."""
-    log = read_stream(spark, source, TRACK_LOOKUPS)
+    log = read_stream(spark, source, TRACK_LOOKUPS, files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         lk.merge_into_cache(spark, batch, cache_root, "track_id")
@@ -133,7 +138,7 @@ LATE_DAYS_SCHEMA = T.StructType([
 
 
 def stream_late_chart_days(spark: SparkSession, source: str, checkpoint: str, table_root: str,
-                           lateness: str = "3 days") -> DataFrame:
+                           lateness: str = "3 days", files_per_batch: int = 1) -> DataFrame:
     """Daily top200 totals with a lateness bound: rows later than the bound are dropped.
 
     The chart day is the event time. A day stays open until the watermark
@@ -141,7 +146,7 @@ def stream_late_chart_days(spark: SparkSession, source: str, checkpoint: str, ta
     freed and rows for it that arrive later are dropped. Each batch upserts
     the totals it changed, so open days are visible too.
     """
-    rows = ch.charts_fmt(read_stream(spark, source, CHART_ENTRIES))
+    rows = ch.charts_fmt(read_stream(spark, source, CHART_ENTRIES, files_per_batch))
     timed = rows.withColumn("day_start", F.col("date").cast("timestamp")).withWatermark("day_start", lateness)
     totals = timed.groupBy("day_start", "region").agg(
         F.sum("streams").cast("bigint").alias("streams"), F.count(F.lit(1)).alias("rows"))
