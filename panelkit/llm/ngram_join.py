@@ -168,26 +168,33 @@ def shared_parts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.binary(), pa.binary()), strict=True)], names=["part", "grams", "runs"])
 
     def count(rows: pa.Table) -> pa.Table:
-        part, packed = rows["part"][0].as_py(), b"".join(rows["grams"].to_pylist())
+        # The largest arrays of the join: positions take 32 bits, and what is used up makes room for the next.
+        part = rows["part"][0].as_py()
         runs = np.frombuffer(b"".join(rows["runs"].to_pylist()), RUN)
-        owner = np.repeat(np.arange(len(runs)), runs["count"])
+        owner = np.repeat(np.arange(len(runs), dtype=np.int32), runs["count"])
+        width = PACKED_BYTES if part >= 0 else 8
+        grams, at = np.zeros((len(owner), 8), np.uint8), 0
+        for chunk in rows["grams"].chunks:
+            for packed in chunk:
+                piece = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, width)
+                grams[at : at + len(piece), :width] = piece
+                at += len(piece)
+        grams = grams.reshape(-1).view(np.uint64)
         if part < 0:  # known to be common
-            grams = np.frombuffer(packed, np.uint64)
             grams, home, magnitude = grams // np.uint64(parts), grams % np.uint64(parts), np.uint64(31)
             grams &= np.uint64((1 << 8 * PACKED_BYTES) - 1)
         else:
-            grams = np.zeros((len(packed) // PACKED_BYTES, 8), np.uint8)
-            grams[:, :PACKED_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, PACKED_BYTES)
-            grams = grams.reshape(-1).view(np.uint64)
-            order = np.argsort(grams)
+            order = np.argsort(grams).astype(np.int32)
             grams, owner = grams[order], owner[order]
-            begins = np.flatnonzero(np.concatenate(([True], np.diff(grams) != 0)))
-            held, key = np.diff(np.append(begins, len(grams))), runs["key"][owner]
+            del order
+            begins = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1]))).astype(np.int32)
+            held, key = np.diff(np.append(begins, np.int32(len(grams)))), runs["key"][owner]
             last = np.maximum.reduceat(key, begins)
             several = np.minimum.reduceat(key, begins) != last
-            magnitude = np.repeat(np.where(last == HOT, 31, np.minimum(np.log2(held), 30)).astype(np.uint64), held)
             wanted = np.repeat(several, held) & (key != HOT)
-            grams, owner, magnitude, home = grams[wanted], owner[wanted], magnitude[wanted], np.uint64(part)
+            del key, begins
+            magnitude = np.repeat(np.where(last == HOT, 31, np.minimum(np.log2(held), 30)).astype(np.uint8), held)[wanted].astype(np.uint64)
+            grams, owner, home = grams[wanted], owner[wanted], np.uint64(part)
         grams = (grams * np.uint64(parts) + home) & np.uint64((1 << HASH_BITS) - 1) | magnitude << np.uint64(HASH_BITS)
         pa.default_memory_pool().release_unused()
         return pa.table({"key": runs["key"][owner].view(np.int64), "size": runs["size"][owner], "gram": grams.view(np.int64)})
