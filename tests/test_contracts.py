@@ -66,6 +66,15 @@ def test_csv_keeps_edge_spaces_and_line_breaks(spark, tmp_dir):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_large_csv_results_are_read_by_several_tasks(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(fl, "ROWS_PER_FILE", 10)
+    df = spark.range(0, 95, numPartitions=1).selectExpr("id", "concat('two\nlines ', id) as text")
+    fl.write_csv(df, f"{tmp_dir}/csv")
+    back = fl.read_csv(spark, f"{tmp_dir}/csv", schema=df.schema, multiline=True)
+    assert len(back.inputFiles()) == 10
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
 def test_hot_track_is_split(spark):
     changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
