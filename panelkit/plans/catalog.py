@@ -148,9 +148,13 @@ def artist_genre_sets(catalog: DataFrame) -> DataFrame:
 
 
 def charts_genres_by_artist(chart_artists: DataFrame, artist_genres: DataFrame) -> DataFrame:
-    """Genres reached through artists: a chart row counts once per artist per genre."""
-    elements = artist_genres.select("artist_id", F.explode("genres").alias("genre"))
-    return chart_artists.join(resplit(elements, "artist_id", "genre"), "artist_id").select("region", "date", "genre", "streams")
+    """Genres reached through artists: a chart row counts once per artist per genre.
+
+    Genre lists are joined whole and fanned out afterwards, so the join handles a row per artist, not per genre.
+    """
+    lists = artist_genres.where(F.size("genres") > 0).select("artist_id", "genres")
+    joined = chart_artists.join(resplit(lists, "artist_id", "genres"), "artist_id")
+    return joined.select("region", "date", F.explode("genres").alias("genre"), "streams")
 
 
 def track_artist_documents(track_ids: DataFrame) -> DataFrame:

@@ -75,6 +75,16 @@ def test_large_csv_results_are_read_by_several_tasks(spark, tmp_dir, monkeypatch
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_genre_lists_fan_out_after_the_join(spark, capsys):
+    rows = spark.createDataFrame([("r", dt.date(2020, 1, 1), a, 5) for a in "xxyz"], "region string, date date, artist_id string, streams long")
+    genres = spark.createDataFrame([("x", ["pop", "rock"]), ("y", []), ("z", None)], "artist_id string, genres array<string>")
+    found = cat.charts_genres_by_artist(rows, genres)
+    assert sorted((r.genre, r.streams) for r in found.collect()) == [("pop", 5), ("pop", 5), ("rock", 5), ("rock", 5)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate") < plan.index("Join")
+
+
 def test_hot_track_is_split(spark):
     changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
