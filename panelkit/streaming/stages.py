@@ -10,6 +10,8 @@ several files, ``files_per_batch`` keeps them together.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,7 @@ from panelkit.plans import lookups as lk
 from panelkit.plans import quality as qu
 from panelkit.plans import weather as we
 from panelkit.schemas import CHART_ENTRIES, TRACK_LOOKUPS, WEATHER_READINGS
-from panelkit.sources.state import PartTable
+from panelkit.sources.state import PartTable, path_exists
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -103,18 +105,32 @@ def stream_country_weather(spark: SparkSession, source: str, stations: DataFrame
         "country", "date", "temperature_c", F.coalesce("precipitation_mm", F.lit(0.0)).alias("precipitation_mm"))
 
 
+def ingested_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart rows below ``folder``, where each batch has a sub-folder of its own."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], CHART_ENTRIES)
+    return spark.read.schema(CHART_ENTRIES).option("recursiveFileLookup", "true").parquet(folder)
+
+
 def stream_chart_dedup_ingest(spark: SparkSession, source: str, checkpoint: str, folder: str,
                               files_per_batch: int = 1) -> DataFrame:
     """Append each distinct chart row once to ``folder``, however repeats spread over batches.
 
-    The rows already seen are streaming state; with the RocksDB state store
-    configured, that state lives on local disk and in the checkpoint rather
-    than in memory. The file sink commits each batch with the checkpoint, so a
-    restart writes no row twice.
+    Each batch is compared with the stored rows of its days, so nothing is kept in memory between
+    batches. A batch that comes again after a stop, even one that was stored in part, adds only
+    what is missing. Let one stream write to a folder at a time.
     """
-    rows = read_stream(spark, source, CHART_ENTRIES, files_per_batch).select(*qu.CHART_COLUMNS).dropDuplicates(qu.CHART_COLUMNS)
-    _run(rows.writeStream.outputMode("append").format("parquet").option("path", folder), checkpoint)
-    return spark.read.schema(CHART_ENTRIES).parquet(folder)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        days = [r.date for r in batch.select("date").distinct().collect()]  # as many as the calendar has at most
+        stored = ingested_rows(batch.sparkSession, folder).where(F.col("date").isin(days) | F.col("date").isNull())
+        both = batch.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
+        new = both.groupBy(*qu.CHART_COLUMNS).agg(F.bool_or("stored").alias("stored")).where(~F.col("stored"))
+        # A folder for each attempt: Spark would take what a broken-off write left in a shared one into the next.
+        new.drop("stored").write.parquet(f"{folder}/{batch_id:08d}-{uuid.uuid4().hex[:8]}")
+
+    rows = read_stream(spark, source, CHART_ENTRIES, files_per_batch).select(*qu.CHART_COLUMNS)
+    _run(rows.writeStream.foreachBatch(sink), checkpoint)
+    return ingested_rows(spark, folder)
 
 
 def stream_lookup_cache_upsert(spark: SparkSession, source: str, checkpoint: str, cache_root: str,

@@ -44,3 +44,28 @@ def test_replies_that_come_again_leave_the_cache_as_it_is(spark, tmp_dir):
     for run in range(2):
         st.stream_lookup_cache_upsert(spark, source, os.path.join(tmp_dir, f"progress-{run}"), cache)
         assert [r.artist_ids for r in lk.reply_cache(spark, cache, "track_id").read().collect()] == [["y"]]
+
+
+def test_each_chart_row_is_ingested_once_without_state_between_batches(spark, tmp_dir):
+    source, progress, out = (os.path.join(tmp_dir, n) for n in ("source", "progress", "out"))
+
+    def row(title, day, streams=1):
+        return title, 1, day and dt.date(2020, 1, day), None, "u", "R", "top200", "x", streams
+
+    def arrive(name, *rows):
+        spark.createDataFrame(rows, CHART_ENTRIES).coalesce(1).write.parquet(os.path.join(source, name))
+
+    def ingested(progress):
+        return sorted(map(tuple, st.stream_chart_dedup_ingest(spark, source, progress, out).collect()), key=str)
+
+    a, b, c, d, e = row("a", 1), row("b", None), row("a", 1, None), row("d", 2), row("A", 1)
+    arrive("0", a, a, b)
+    arrive("1", b, c, a, d)
+    assert ingested(progress) == sorted([a, b, c, d], key=str)
+    assert not os.path.exists(os.path.join(progress, "state"))  # it would grow with every row ever seen
+    # Made up for the test, a write that broke off: one finished file of the next batch is in place, another was never moved there.
+    for name, left in (("00000002-stopped", e), ("00000002-stopped/_temporary/0/task_0", d)):
+        spark.createDataFrame([left], CHART_ENTRIES).coalesce(1).write.mode("append").parquet(os.path.join(out, name))
+    arrive("2", e, d, row("f", 2))
+    for again in (progress, progress, f"{progress}-lost"):
+        assert ingested(again) == sorted([a, b, c, d, e, row("f", 2)], key=str)
